@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import utc_date_of, utc_epoch_seconds, utc_time
+from contrail.operators.flights import LATEST_DELIVERY_ROWS_SQL, fact_rows_sql
 from contrail.operators.stats import exact_median
 
 # Ground speed above which an implied flight speed is impossible, in km/h.
@@ -130,3 +131,59 @@ def typecode_fill_from_aircraft(raw: DataFrame) -> DataFrame:
     return per_aircraft.where(F.col("missing_rows") > 0).select(
         "icao24", F.col("best.t").alias("usual_typecode"), "missing_rows"
     )
+
+
+def _cur(keep: tuple[str, ...] = ()) -> str:
+    return fact_rows_sql(f"({LATEST_DELIVERY_ROWS_SQL}) latest", keep)
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+AIRCRAFT_UTILIZATION_MONTHLY_SQL = f"""
+WITH r AS (SELECT icao24, TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z') AS t0, TRY_STRPTIME(lastseen, '%Y-%m-%d %H:%M:%S%z') AS t1
+           FROM ({LATEST_DELIVERY_ROWS_SQL}) latest)
+SELECT icao24, CAST(date_trunc('month', t0) AS DATE) AS month, count(*) AS flights,
+  sum((epoch(t1) - epoch(t0)) / 3600) AS airborne_hours,
+  CAST(count(DISTINCT CAST(t0 AS DATE)) AS INTEGER) AS active_days
+FROM r WHERE t0 IS NOT NULL AND t1 IS NOT NULL GROUP BY ALL
+"""
+AIRCRAFT_ROTATIONS_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT icao24, TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z') AS firstseen, TRY_STRPTIME(lastseen, '%Y-%m-%d %H:%M:%S%z') AS lastseen,
+    origin, destination
+  FROM ({LATEST_DELIVERY_ROWS_SQL}) latest
+  WHERE TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z') IS NOT NULL AND TRY_STRPTIME(lastseen, '%Y-%m-%d %H:%M:%S%z') IS NOT NULL)
+SELECT icao24, firstseen, lastseen, origin, destination, lag(destination) OVER w AS prev_destination,
+  origin = lag(destination) OVER w AS continuous,
+  (epoch(firstseen) - epoch(lag(lastseen) OVER w)) / 60 AS ground_minutes
+FROM l
+WINDOW w AS (PARTITION BY icao24 ORDER BY firstseen NULLS FIRST, lastseen NULLS FIRST, origin NULLS FIRST,
+             destination NULLS FIRST)
+"""
+TURNAROUND_BY_AIRPORT_SQL = f"""
+WITH rot AS ({AIRCRAFT_ROTATIONS_SQL})
+SELECT origin AS airport, count(*) AS turns, median(ground_minutes) AS median_minutes,
+  avg(ground_minutes) AS avg_minutes
+FROM rot WHERE continuous AND ground_minutes BETWEEN 0 AND 1440 GROUP BY 1
+"""
+IMPLIED_SPEED_OUTLIERS_SQL = f"""
+WITH cur AS ({_cur(("icao24", "firstseen", "lastseen"))}),
+h AS (SELECT *, (epoch(TRY_STRPTIME(lastseen, '%Y-%m-%d %H:%M:%S%z')) - epoch(TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z'))) / 3600 AS hours
+      FROM cur WHERE distance IS NOT NULL)
+SELECT icao24, callsign, firstseen, origin, destination, distance, hours AS airborne_hours,
+  CASE WHEN hours > 0 THEN CAST(distance AS DOUBLE) / hours END AS speed_kmh
+FROM h WHERE hours IS NOT NULL AND (hours <= 0 OR CAST(distance AS DOUBLE) / hours > 1200)
+"""
+REGISTRATION_CONFLICTS_SQL = f"""
+SELECT icao24, list_sort(list(DISTINCT registration)) AS registrations, count(*) AS rows
+FROM ({LATEST_DELIVERY_ROWS_SQL}) latest WHERE registration IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT registration) >= 2
+"""
+TYPECODE_FILL_FROM_AIRCRAFT_SQL = f"""
+WITH c AS (SELECT icao24, typecode, count(*) AS n FROM ({LATEST_DELIVERY_ROWS_SQL}) latest GROUP BY ALL),
+m AS (SELECT icao24, sum(n) FILTER (WHERE typecode IS NULL) AS missing_rows FROM c GROUP BY 1),
+u AS (SELECT icao24, typecode AS usual_typecode FROM (
+        SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY n DESC, typecode) AS rn
+        FROM c WHERE typecode IS NOT NULL) WHERE rn = 1)
+SELECT m.icao24, u.usual_typecode, CAST(m.missing_rows AS BIGINT) AS missing_rows
+FROM m LEFT JOIN u ON u.icao24 = m.icao24 WHERE m.missing_rows > 0
+"""

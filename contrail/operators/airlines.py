@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from contrail.functions.columns import LONG_HAUL, flight_fraction
 from contrail.operators.dimensions import aircraft_types_dim, airline_dim_dedup
+from contrail.operators.dimensions import AIRCRAFT_TYPES_DIM_SQL, AIRLINE_DIM_DEDUP_SQL
+from contrail.operators.flights import LATEST_DELIVERY_ROWS_SQL, fact_rows_sql
 from contrail.operators.joins import bounded_broadcast
 
 
@@ -228,3 +230,101 @@ def airline_monthly_trend(fact: DataFrame) -> DataFrame:
     )
     out = counts.select("callsign_airline", "month", "flights", prev.alias("prev_flights"))
     return out.withColumn("change", F.col("flights") - F.col("prev_flights"))
+
+
+def _cur(keep: tuple[str, ...] = ()) -> str:
+    return fact_rows_sql(f"({LATEST_DELIVERY_ROWS_SQL}) latest", keep)
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+FLIGHTS_BY_AIRLINE_SQL = f"""
+WITH cur AS ({_cur()}), dim AS ({AIRLINE_DIM_DEDUP_SQL})
+SELECT c.month, c.callsign_airline, d.airline_name, d.country, count(*) AS flights
+FROM cur c LEFT JOIN dim d ON d.airline_icao_code = c.callsign_airline
+WHERE c.month IS NOT NULL GROUP BY ALL
+"""
+FLIGHTS_BY_AIRCRAFT_TYPE_SQL = f"""
+WITH cur AS ({_cur()}), dim AS ({AIRCRAFT_TYPES_DIM_SQL})
+SELECT c.month, c.typecode, d.ManufacturerCode, d.EngineType, d.WTC, count(*) AS flights,
+  count(*) FILTER (WHERE c.flight_category = 'long-haul') AS long_haul_flights
+FROM cur c LEFT JOIN dim d ON d.Designator = c.typecode
+WHERE c.month IS NOT NULL GROUP BY ALL
+"""
+UNKNOWN_AIRLINE_PREFIXES_SQL = f"""
+WITH cur AS ({_cur()})
+SELECT callsign_airline, count(*) AS flights, min(month) AS first_month, max(month) AS last_month
+FROM cur WHERE callsign_airline <> ''
+  AND callsign_airline NOT IN (SELECT airline_icao_code FROM airline_lines WHERE airline_icao_code IS NOT NULL)
+GROUP BY 1
+"""
+UNKNOWN_TYPECODES_SQL = f"""
+WITH cur AS ({_cur()})
+SELECT typecode, count(*) AS flights, min(month) AS first_month, max(month) AS last_month
+FROM cur WHERE typecode NOT IN (SELECT Designator FROM type_designators WHERE Designator IS NOT NULL)
+GROUP BY 1
+"""
+AIRLINE_MONTHLY_SHARE_SQL = f"""
+WITH cur AS ({_cur()}),
+g AS (SELECT month, callsign_airline, count(*) AS flights FROM cur
+      WHERE month IS NOT NULL AND callsign_airline <> '' GROUP BY ALL)
+SELECT month, callsign_airline, flights, flights / sum(flights) OVER (PARTITION BY month) AS share,
+  CAST(rank() OVER (PARTITION BY month ORDER BY flights DESC) AS INTEGER) AS rank
+FROM g
+"""
+AIRLINE_HAUL_MIX_SQL = f"""
+WITH cur AS ({_cur()}),
+g AS (SELECT callsign_airline, flight_category, count(*) AS flights FROM cur
+      WHERE callsign_airline <> '' AND flight_category IS NOT NULL GROUP BY ALL)
+SELECT callsign_airline, flight_category, flights,
+  flights / sum(flights) OVER (PARTITION BY callsign_airline) AS fraction
+FROM g
+"""
+COUNTRY_FLIGHTS_MONTHLY_SQL = f"""
+WITH cur AS ({_cur()}), dim AS ({AIRLINE_DIM_DEDUP_SQL})
+SELECT c.month, d.country, count(*) AS flights
+FROM cur c LEFT JOIN dim d ON d.airline_icao_code = c.callsign_airline
+WHERE c.month IS NOT NULL GROUP BY ALL
+"""
+AIRCRAFT_TYPE_FLEET_MIX_SQL = f"""
+WITH cur AS ({_cur(("icao24",))})
+SELECT callsign_airline, typecode, count(DISTINCT icao24) AS aircraft, count(*) AS flights
+FROM cur WHERE callsign_airline <> '' GROUP BY ALL
+"""
+AIRLINE_FLEET_SIZE_MONTHLY_SQL = f"""
+WITH cur AS ({_cur(("icao24",))})
+SELECT callsign_airline, month, count(DISTINCT icao24) AS aircraft, count(*) AS flights
+FROM cur WHERE callsign_airline <> '' AND month IS NOT NULL GROUP BY ALL
+"""
+FLEET_CHANGES_MONTHLY_SQL = f"""
+WITH cur AS ({_cur(("icao24",))}),
+t AS (SELECT DISTINCT callsign_airline, icao24, month FROM cur WHERE callsign_airline <> '' AND month IS NOT NULL),
+s AS (SELECT callsign_airline, icao24, min(month) AS f, max(month) AS l FROM t GROUP BY ALL)
+SELECT t.callsign_airline, t.month, count(*) AS aircraft,
+  count(*) FILTER (WHERE t.month = s.f) AS joined, count(*) FILTER (WHERE t.month = s.l) AS last_seen
+FROM t JOIN s ON t.callsign_airline = s.callsign_airline AND t.icao24 = s.icao24
+GROUP BY ALL
+"""
+AIRLINE_ROUTE_COUNT_MONTHLY_SQL = f"""
+WITH cur AS ({_cur()}),
+c AS (SELECT * FROM cur WHERE month IS NOT NULL AND callsign_airline <> ''),
+r AS (SELECT callsign_airline, month, count(DISTINCT {{'o': origin, 'd': destination}}) AS routes,
+        count(*) AS flights FROM c GROUP BY ALL),
+a AS (SELECT callsign_airline, month, count(DISTINCT ap) AS airports FROM (
+        SELECT callsign_airline, month, origin AS ap FROM c
+        UNION ALL SELECT callsign_airline, month, destination FROM c) GROUP BY ALL)
+SELECT r.callsign_airline, r.month, routes, airports, flights
+FROM r JOIN a ON r.callsign_airline = a.callsign_airline AND r.month = a.month
+"""
+AIRLINE_MONTHLY_TREND_SQL = f"""
+WITH cur AS ({_cur()}),
+g AS (SELECT callsign_airline, month, count(*) AS flights FROM cur
+      WHERE month IS NOT NULL AND callsign_airline <> '' GROUP BY ALL),
+w AS (SELECT *, lag(month) OVER (PARTITION BY callsign_airline ORDER BY month) AS pm,
+        lag(flights) OVER (PARTITION BY callsign_airline ORDER BY month) AS pf FROM g),
+p AS (SELECT callsign_airline, month, flights,
+        CASE WHEN pm IS NULL THEN NULL WHEN pm = CAST(month - INTERVAL 1 MONTH AS DATE) THEN pf ELSE 0 END
+        AS prev_flights FROM w)
+SELECT callsign_airline, month, flights, CAST(prev_flights AS BIGINT) AS prev_flights,
+  CAST(flights - prev_flights AS BIGINT) AS change
+FROM p
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import flight_fraction, utc_epoch_seconds, utc_hour_of
+from contrail.operators.flights import LATEST_DELIVERY_ROWS_SQL, fact_rows_sql
 from contrail.operators.stats import exact_median
 
 
@@ -194,3 +195,88 @@ def airport_positions(rows: DataFrame) -> DataFrame:
     lat = exact_median(obs, ["airport"], "lat", "latitude")
     lon = exact_median(obs, ["airport"], "lon", "longitude").drop("n")
     return lat.join(lon, "airport").select("airport", F.col("n").alias("observations"), "latitude", "longitude")
+
+
+def _cur(keep: tuple[str, ...] = ()) -> str:
+    return fact_rows_sql(f"({LATEST_DELIVERY_ROWS_SQL}) latest", keep)
+
+
+def _movements_sql(period: str) -> str:
+    return f"""
+cur AS ({_cur()}),
+e AS (SELECT origin AS airport, {period}, 1 AS dep, 0 AS arr FROM cur WHERE {period} IS NOT NULL
+      UNION ALL SELECT destination, {period}, 0, 1 FROM cur WHERE {period} IS NOT NULL)
+"""
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+AIRPORT_DAILY_MOVEMENTS_SQL = f"""
+WITH {_movements_sql("day")}
+SELECT airport, day, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+  count(*) AS movements
+FROM e GROUP BY ALL
+"""
+AIRPORT_MONTHLY_RANK_SQL = f"""
+WITH {_movements_sql("month")},
+g AS (SELECT airport, month, count(*) AS movements FROM e GROUP BY ALL),
+f AS (SELECT month, count(*) AS n FROM cur WHERE month IS NOT NULL GROUP BY 1)
+SELECT airport, g.month, movements,
+  CAST(rank() OVER (PARTITION BY g.month ORDER BY movements DESC) AS INTEGER) AS rank,
+  movements / (2 * n) AS share
+FROM g JOIN f ON f.month = g.month
+"""
+AIRPORT_DEGREE_MONTHLY_SQL = f"""
+WITH cur AS ({_cur()}),
+c AS (SELECT DISTINCT month, origin, destination FROM cur WHERE month IS NOT NULL),
+l AS (SELECT origin AS airport, month, CASE WHEN destination <> origin THEN destination END AS partner,
+        true AS is_out FROM c
+      UNION ALL SELECT destination, month, CASE WHEN origin <> destination THEN origin END, false FROM c)
+SELECT airport, month, count(DISTINCT partner) FILTER (WHERE is_out) AS destinations,
+  count(DISTINCT partner) FILTER (WHERE NOT is_out) AS origins, count(DISTINCT partner) AS partners
+FROM l GROUP BY ALL
+"""
+TOP_ROUTES_PER_MONTH_SQL = f"""
+WITH cur AS ({_cur()}),
+g AS (SELECT month, origin, destination, count(*) AS flights FROM cur WHERE month IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY flights DESC, origin, destination) AS rk FROM g)
+SELECT month, origin, destination, flights, CAST(rk AS INTEGER) AS rank FROM r WHERE rk <= 10
+"""
+ROUTE_DISTANCE_STATS_SQL = f"""
+WITH cur AS ({_cur()})
+SELECT origin, destination, count(*) AS flights, min(CAST(distance AS DOUBLE)) AS min_km,
+  avg(CAST(distance AS DOUBLE)) AS avg_km, max(CAST(distance AS DOUBLE)) AS max_km,
+  max(CAST(distance AS DOUBLE)) - min(CAST(distance AS DOUBLE)) AS spread_km
+FROM cur WHERE distance IS NOT NULL GROUP BY ALL
+"""
+HOURLY_DEPARTURE_PROFILE_SQL = f"""
+WITH cur AS ({_cur(("firstseen",))}),
+h AS (SELECT origin, CAST(hour(TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z')) AS INTEGER) AS hour FROM cur),
+g AS (SELECT origin, hour, count(*) AS departures FROM h WHERE hour IS NOT NULL GROUP BY ALL)
+SELECT origin, hour, departures, departures / sum(departures) OVER (PARTITION BY origin) AS share FROM g
+"""
+AIRPORT_PAIR_BALANCE_SQL = f"""
+WITH cur AS ({_cur()}),
+g AS (SELECT least(origin, destination) AS airport_a, greatest(origin, destination) AS airport_b,
+        count(*) FILTER (WHERE origin < destination) AS a_to_b,
+        count(*) FILTER (WHERE origin > destination) AS b_to_a
+      FROM cur WHERE origin <> destination GROUP BY ALL)
+SELECT *, a_to_b - b_to_a AS imbalance FROM g
+"""
+ROUTE_LIFECYCLE_SQL = f"""
+WITH cur AS ({_cur()})
+SELECT origin, destination, min(month) AS first_month, max(month) AS last_month,
+  CAST(count(DISTINCT month) AS INTEGER) AS active_months, count(*) AS flights
+FROM cur WHERE month IS NOT NULL GROUP BY ALL
+"""
+ROUTE_HEAVY_HITTERS_SQL = f"""
+WITH cur AS ({_cur()})
+SELECT origin, destination, count(*) AS flights_est FROM cur GROUP BY ALL
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM cur)
+"""
+AIRPORT_POSITIONS_SQL = f"""
+WITH cur AS ({_cur(("latitude_1", "longitude_1", "latitude_2", "longitude_2"))}),
+o AS (SELECT origin AS airport, TRY_CAST(latitude_1 AS DOUBLE) AS lat, TRY_CAST(longitude_1 AS DOUBLE) AS lon FROM cur
+      UNION ALL SELECT destination, TRY_CAST(latitude_2 AS DOUBLE), TRY_CAST(longitude_2 AS DOUBLE) FROM cur)
+SELECT airport, count(*) AS observations, median(lat) AS latitude, median(lon) AS longitude
+FROM o WHERE isfinite(lat) AND isfinite(lon) GROUP BY 1
+"""

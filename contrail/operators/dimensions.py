@@ -107,3 +107,42 @@ def designator_conflicts(types: DataFrame) -> DataFrame:
         )
         .where(F.col("distinct_rows") >= 2)
     )
+
+
+# Reference SQL (DuckDB) for the reference-data operators, used by the tests.
+AIRLINE_DIM_DEDUP_SQL = """
+SELECT index, airline_name, alias, airline_iata_code, airline_icao_code, airline_callsign_id, country, active
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY airline_icao_code ORDER BY CASE WHEN active = 'Y' THEN 0 ELSE 1 END, index) AS rn
+  FROM airline_lines WHERE regexp_full_match(airline_icao_code, '[A-Z]{3}')
+) WHERE rn = 1
+"""
+AIRCRAFT_TYPES_DIM_SQL = """
+SELECT Designator, ManufacturerCode, ModelFullName, Description, EngineType, EngineCount, WTC, AircraftDescription
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY Designator ORDER BY ManufacturerCode NULLS LAST, ModelFullName NULLS LAST,
+      Description NULLS LAST, EngineType NULLS LAST, EngineCount NULLS LAST, WTC NULLS LAST,
+      AircraftDescription NULLS LAST) AS rn
+  FROM type_designators
+) WHERE rn = 1
+"""
+AIRLINES_DIM_SQL = "SELECT * FROM airline_lines"
+AIRLINE_CODE_CONFLICTS_SQL = r"""
+SELECT airline_icao_code, count(*) AS lines, list_sort(list(CAST(index AS BIGINT))) AS indexes,
+  count(*) FILTER (WHERE active = 'Y') AS active_lines
+FROM airline_lines
+WHERE airline_icao_code IS NOT NULL AND airline_icao_code <> '' AND airline_icao_code <> '\N'
+GROUP BY 1 HAVING count(*) >= 2
+"""
+DESIGNATOR_CONFLICTS_SQL = """
+SELECT Designator, count(*) AS rows,
+  count(DISTINCT {'a': ManufacturerCode, 'b': ModelFullName, 'c': Description, 'd': EngineType,
+                  'e': EngineCount, 'f': WTC, 'g': AircraftDescription}) AS distinct_rows,
+  list_sort(list(DISTINCT ManufacturerCode) FILTER (WHERE ManufacturerCode IS NOT NULL)) AS makers
+FROM type_designators WHERE Designator IS NOT NULL
+GROUP BY 1
+HAVING count(DISTINCT {'a': ManufacturerCode, 'b': ModelFullName, 'c': Description, 'd': EngineType,
+                       'e': EngineCount, 'f': WTC, 'g': AircraftDescription}) >= 2
+"""

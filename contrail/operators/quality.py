@@ -17,6 +17,7 @@ from contrail.functions.columns import (
     great_circle_km,
     is_finite,
 )
+from contrail.operators.flights import LATEST_DELIVERY_ROWS_SQL, fact_rows_sql
 from contrail.operators.joins import bounded_broadcast
 from contrail.sources.schemas import (
     COORDINATE_COLUMNS,
@@ -138,3 +139,77 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """Landed rows passing every check."""
     return raw.where(quarantine_reason(raw).isNull())
+
+
+_SOURCE_COLUMNS_SQL = "callsign, number, icao24, registration, typecode, origin, destination, firstseen, lastseen, day, latitude_1, longitude_1, altitude_1, latitude_2, longitude_2, altitude_2"
+_ANY_REQUIRED_NULL_SQL = (
+    "(callsign IS NULL OR typecode IS NULL OR origin IS NULL OR destination IS NULL OR latitude_1 IS NULL"
+    " OR longitude_1 IS NULL OR latitude_2 IS NULL OR longitude_2 IS NULL)"
+)
+_DAY_SQL = "CAST(TRY_STRPTIME(array_to_string(string_split(split_part(day, ' ', 1), '-')[1:3], '-'), '%Y-%m-%d') AS DATE)"
+_FILE_MONTH_SQL = (
+    "CAST(TRY_STRPTIME(substr(regexp_extract(file_name, 'flightlist_([0-9]{6})', 1), 1, 4) || '-' || "
+    "substr(regexp_extract(file_name, 'flightlist_([0-9]{6})', 1), 5, 2) || '-01', '%Y-%m-%d') AS DATE)"
+)
+_BAD_COORDINATE_SQL = " OR ".join(
+    f"({c} IS NOT NULL AND NOT coalesce(isfinite(TRY_CAST({c} AS FLOAT)), false))"
+    for c in ("latitude_1", "longitude_1", "latitude_2", "longitude_2")
+)
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT {_SOURCE_COLUMNS_SQL}, file_name, ingested_at, count(*) AS copies
+FROM flightlist GROUP BY ALL HAVING count(*) >= 2
+"""
+INGESTION_LAG_BY_FILE_SQL = f"""
+WITH d AS (SELECT file_name, ingested_at, count(*) AS rows FROM flightlist GROUP BY ALL)
+SELECT file_name, ingested_at,
+  CAST(row_number() OVER (PARTITION BY file_name ORDER BY ingested_at) AS INTEGER) AS delivery_number, rows,
+  (epoch(ingested_at) - epoch(CAST(CAST({_FILE_MONTH_SQL} + INTERVAL 1 MONTH AS DATE) AS TIMESTAMPTZ))) / 3600
+    AS lag_hours
+FROM d
+"""
+LATE_ROWS_REPORT_SQL = f"""
+WITH x AS (SELECT {_FILE_MONTH_SQL} AS fm, {_DAY_SQL} AS d FROM ({LATEST_DELIVERY_ROWS_SQL}) latest),
+y AS (SELECT fm AS file_month, CAST((year(fm) * 12 + month(fm)) - (year(d) * 12 + month(d)) AS INTEGER) AS lag_months
+      FROM x WHERE d IS NOT NULL)
+SELECT file_month, lag_months, count(*) AS rows FROM y WHERE lag_months <> 0 GROUP BY ALL
+"""
+REDELIVERY_DIFF_SQL = f"""
+WITH d AS (SELECT DISTINCT file_name, ingested_at FROM flightlist),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY ingested_at DESC) AS pos FROM d),
+f AS (SELECT file_name, max(ingested_at) FILTER (WHERE pos = 2) AS previous_at,
+        max(ingested_at) FILTER (WHERE pos = 1) AS latest_at
+      FROM r WHERE pos <= 2 GROUP BY 1 HAVING count(*) = 2),
+t AS (SELECT fl.*, r.pos FROM flightlist fl JOIN r ON fl.file_name = r.file_name AND fl.ingested_at = r.ingested_at
+      WHERE r.pos <= 2 AND fl.file_name IN (SELECT file_name FROM f)),
+g AS (SELECT file_name, {_SOURCE_COLUMNS_SQL}, count(*) FILTER (WHERE pos = 1) AS a,
+        count(*) FILTER (WHERE pos = 2) AS b FROM t GROUP BY ALL)
+SELECT f.file_name, f.previous_at, f.latest_at, CAST(sum(least(a, b)) AS BIGINT) AS kept,
+  CAST(sum(b - least(a, b)) AS BIGINT) AS removed, CAST(sum(a - least(a, b)) AS BIGINT) AS added
+FROM g JOIN f ON f.file_name = g.file_name GROUP BY ALL
+"""
+RAW_FILE_PROFILE_SQL = f"""
+WITH d AS (SELECT {_SOURCE_COLUMNS_SQL}, file_name, ingested_at, count(*) AS n FROM flightlist GROUP BY ALL),
+x AS (SELECT *, {_DAY_SQL} AS dd, {_FILE_MONTH_SQL} AS fm FROM d)
+SELECT file_name, ingested_at, CAST(sum(n) AS BIGINT) AS rows,
+  CAST(coalesce(sum(n) FILTER (WHERE {_ANY_REQUIRED_NULL_SQL}), 0) AS BIGINT) AS missing_required,
+  CAST(coalesce(sum(n) FILTER (WHERE dd IS NULL), 0) AS BIGINT) AS bad_day,
+  CAST(coalesce(sum(n) FILTER (WHERE {_BAD_COORDINATE_SQL}), 0) AS BIGINT) AS bad_coordinates,
+  CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+  CAST(coalesce(sum(n) FILTER (WHERE dd IS NOT NULL AND (year(dd) * 12 + month(dd)) <> (year(fm) * 12 + month(fm))), 0)
+    AS BIGINT) AS late_rows
+FROM x GROUP BY ALL
+"""
+_QUARANTINE_KEEP = ("number", "icao24", "registration", "firstseen", "lastseen", "day", "latitude_1",
+                    "longitude_1", "altitude_1", "latitude_2", "longitude_2", "altitude_2")
+FLIGHT_ROWS_QUARANTINE_SQL = f"""
+SELECT {_SOURCE_COLUMNS_SQL}, file_name, ingested_at, 'missing_required' AS reason
+FROM flightlist WHERE {_ANY_REQUIRED_NULL_SQL}
+UNION ALL
+SELECT callsign, number, icao24, registration, typecode, origin, destination, firstseen, lastseen, raw_day AS day,
+  latitude_1, longitude_1, altitude_1, latitude_2, longitude_2, altitude_2, file_name, ingested_at,
+  CASE WHEN day IS NULL THEN 'bad_day' ELSE 'bad_coordinates' END AS reason
+FROM ({fact_rows_sql("flightlist", _QUARANTINE_KEEP)}) f
+WHERE day IS NULL OR distance IS NULL
+"""

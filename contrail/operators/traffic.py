@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.operators.flights import LATEST_DELIVERY_ROWS_SQL, fact_rows_sql
 from contrail.functions.columns import (
     HAUL_CATEGORIES,
     LONG_HAUL,
@@ -199,3 +200,94 @@ def flight_duration_stats(rows: DataFrame) -> DataFrame:
             F.max("m").alias("max_minutes"),
         )
     )
+
+
+def _cur(keep: tuple[str, ...] = ()) -> str:
+    return fact_rows_sql(f"({LATEST_DELIVERY_ROWS_SQL}) latest", keep)
+
+
+_CATEGORY_GRID_SQL = f"""
+cur AS ({_cur()}),
+c AS (SELECT month, flight_category, count(*) AS flights FROM cur
+      WHERE month IS NOT NULL AND flight_category IS NOT NULL GROUP BY ALL),
+cal AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM c),
+grid AS (SELECT cal.month, cat.flight_category, coalesce(c.flights, 0) AS flights
+         FROM cal JOIN (VALUES ('short-haul'), ('medium-haul'), ('long-haul')) cat(flight_category) ON true
+         LEFT JOIN c ON c.month = cal.month AND c.flight_category = cat.flight_category)
+"""
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+MONTHLY_TRAFFIC_TREND_SQL = f"""
+WITH {_CATEGORY_GRID_SQL},
+w AS (SELECT *, lag(flights) OVER (PARTITION BY flight_category ORDER BY month) AS prev_flights FROM grid)
+SELECT month, flight_category, CAST(flights AS BIGINT) AS flights, CAST(prev_flights AS BIGINT) AS prev_flights,
+  CAST(flights - prev_flights AS BIGINT) AS change,
+  CASE WHEN prev_flights <> 0 THEN (flights - prev_flights) / prev_flights END AS change_ratio
+FROM w
+"""
+YEAR_OVER_YEAR_MONTHLY_SQL = f"""
+WITH {_CATEGORY_GRID_SQL},
+w AS (SELECT *, lag(flights, 12) OVER (PARTITION BY flight_category ORDER BY month) AS fyb FROM grid)
+SELECT month, flight_category, CAST(flights AS BIGINT) AS flights, CAST(fyb AS BIGINT) AS flights_year_before,
+  CASE WHEN fyb <> 0 THEN flights / fyb - 1 END AS yoy_ratio
+FROM w WHERE flights > 0
+"""
+DAILY_FLIGHT_COUNTS_SQL = f"""
+WITH cur AS ({_cur()})
+SELECT day, flight_category, count(*) AS flights, coalesce(sum(CAST(distance AS DOUBLE)), 0) AS total_km
+FROM cur WHERE day IS NOT NULL GROUP BY ALL
+"""
+ROLLING_7DAY_FLIGHTS_SQL = f"""
+WITH cur AS ({_cur()}),
+c AS (SELECT day, count(*) AS flights FROM cur WHERE day IS NOT NULL GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM c),
+g AS (SELECT cal.day, coalesce(c.flights, 0) AS flights FROM cal LEFT JOIN c ON c.day = cal.day)
+SELECT day, CAST(flights AS BIGINT) AS flights,
+  avg(flights) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM g
+"""
+BUSIEST_DAY_PER_MONTH_SQL = f"""
+WITH cur AS ({_cur()}),
+c AS (SELECT day, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS flights
+      FROM cur WHERE day IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY flights DESC, day) AS rn,
+        sum(flights) OVER (PARTITION BY month) AS total FROM c)
+SELECT month, day AS busiest_day, flights, total / dayofmonth(last_day(month)) AS mean_daily
+FROM r WHERE rn = 1
+"""
+CATEGORY_PIVOT_MONTHLY_SQL = f"""
+WITH cur AS ({_cur()})
+SELECT month,
+  count(*) FILTER (WHERE flight_category = 'short-haul') AS short_haul,
+  count(*) FILTER (WHERE flight_category = 'medium-haul') AS medium_haul,
+  count(*) FILTER (WHERE flight_category = 'long-haul') AS long_haul,
+  count(*) FILTER (WHERE flight_category IS NULL) AS uncategorized,
+  count(*) AS total
+FROM cur GROUP BY month
+"""
+TRAFFIC_CUBE_SQL = f"""
+WITH cur AS ({_cur()})
+SELECT month, flight_category, callsign_airline,
+  CAST(bit_count(CAST(grouping(month, flight_category, callsign_airline) AS INTEGER)) AS INTEGER) AS level,
+  count(*) AS flights
+FROM cur GROUP BY ROLLUP (month, flight_category, callsign_airline)
+"""
+FLIGHTS_PER_WEEKDAY_SQL = f"""
+WITH cur AS ({_cur()}),
+c AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, isodow(day) AS weekday, count(*) AS flights
+      FROM cur WHERE day IS NOT NULL GROUP BY ALL),
+m AS (SELECT DISTINCT month FROM c),
+d AS (SELECT month, isodow(dd) AS weekday, count(*) AS days FROM (
+        SELECT month, CAST(unnest(generate_series(month, last_day(month), INTERVAL 1 DAY)) AS DATE) AS dd FROM m)
+      GROUP BY ALL)
+SELECT d.month, CAST(d.weekday AS INTEGER) AS weekday, CAST(coalesce(c.flights, 0) AS BIGINT) AS flights,
+  CAST(d.days AS INTEGER) AS days, coalesce(c.flights, 0) / d.days AS avg_per_day
+FROM d LEFT JOIN c ON c.month = d.month AND c.weekday = d.weekday
+"""
+FLIGHT_DURATION_STATS_SQL = f"""
+WITH cur AS ({_cur(("firstseen", "lastseen"))}),
+m AS (SELECT month, flight_category,
+        (epoch(TRY_STRPTIME(lastseen, '%Y-%m-%d %H:%M:%S%z')) - epoch(TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z'))) / 60 AS m FROM cur)
+SELECT month, flight_category, count(*) AS flights, avg(m) AS avg_minutes, min(m) AS min_minutes,
+  max(m) AS max_minutes
+FROM m WHERE m IS NOT NULL AND month IS NOT NULL AND flight_category IS NOT NULL GROUP BY ALL
+"""
