@@ -263,3 +263,31 @@ def manifest_vs_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows of every landed row (all deliveries), without storing them."""
     return derive_fact(storage.flightlist(spark, source_dir))
+
+
+# Flight network ----------------------------------------------------------------
+
+def airport_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of airports over routes between different airports, weighted by flights."""
+    from contrail.operators import network
+
+    return network.pagerank(network.route_weights(_current(spark, source_dir)))
+
+
+def airport_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected parts of the undirected flight network."""
+    from contrail.operators import network
+
+    return network.connected_components(network.route_weights(_current(spark, source_dir)))
+
+
+def airport_hop_distance(spark: SparkSession, source_dir: str, source: str | None = None) -> DataFrame:
+    """Fewest flights from ``source`` (default: the busiest origin) to every reachable airport."""
+    from contrail.operators import network
+
+    fact = _current(spark, source_dir)
+    edges = network.route_weights(fact)
+    source = source or network.busiest_origin(fact)
+    if source is None:
+        return spark.createDataFrame([], "airport string, hops int")
+    return network.hop_distance(edges, source)
