@@ -291,3 +291,26 @@ def airport_hop_distance(spark: SparkSession, source_dir: str, source: str | Non
     if source is None:
         return spark.createDataFrame([], "airport string, hops int")
     return network.hop_distance(edges, source)
+
+
+# Learned estimates -------------------------------------------------------------
+
+def typecode_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted against actual type codes for the held-out current flights."""
+    from contrail.operators import models
+
+    return models.typecode_classifier(_current(spark, source_dir, keep=("icao24", "firstseen")))
+
+
+def flight_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted against actual airborne minutes for the held-out current flights."""
+    from contrail.operators import models
+
+    return models.flight_duration_model(_current(spark, source_dir, keep=("icao24", "firstseen", "lastseen")))
+
+
+def flight_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An unusualness score for every current flight with readable times."""
+    from contrail.operators import models
+
+    return models.flight_anomaly_scores(_current(spark, source_dir, keep=("icao24", "firstseen", "lastseen")))
