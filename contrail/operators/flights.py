@@ -52,34 +52,39 @@ def filter_category(df: DataFrame, category: str = LONG_HAUL) -> DataFrame:
     return df.where(F.col("flight_category") == F.lit(category))
 
 
-def fact_columns(keep: Iterable[str] = ()) -> list:
-    """Fact-table column expressions over a raw flight row.
-
-    ``keep`` names raw columns to carry along after the fact columns, for
-    analyses that need e.g. ``icao24`` or the raw times.
-    """
-    distance = great_circle_km("latitude_1", "longitude_1", "latitude_2", "longitude_2")
-    derived = {
-        "day": flight_day("day"),
-        "month": month_start("day"),
-        "distance": distance,
-        "flight_category": haul_category(distance),
-        "callsign_airline": airline_prefix("callsign"),
-    }
-    cols = [derived[c].alias(c) if c in derived else F.col(c) for c in FACT_COLUMNS]
-    cols += [F.col(c).alias(f"raw_{c}" if c in derived else c) for c in keep]
-    return cols
-
-
 def derive_fact(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Fact rows of landed flight rows.
 
     Rows missing a required value are dropped before any cast.  ``day`` and
     ``month`` are both cut from the raw text; the distance is the haversine
     distance of the 32-bit coordinates; the category follows the distance;
-    the airline prefix is the callsign's three leading capitals.
+    the airline prefix is the callsign's three leading capitals.  ``keep``
+    names raw columns to carry after the fact columns (a kept ``day`` is
+    renamed ``raw_day``).
+
+    The distance is produced by a one-element ``explode``: filters on
+    the distance or the category (``distance IS NOT NULL``, ``flight_category
+    = 'long-haul'``) then stay above it instead of being pushed down with a
+    copy of the trigonometry inlined, so it runs once per row, inside
+    generated code.
     """
-    return drop_incomplete(raw).select(*fact_columns(keep))
+    extra = [c for c in keep if c not in FACT_COLUMNS or c == "day"]
+    distance = great_circle_km("latitude_1", "longitude_1", "latitude_2", "longitude_2")
+    staged = drop_incomplete(raw).select(
+        "callsign",
+        "typecode",
+        "origin",
+        "destination",
+        flight_day("day").alias("day"),
+        "file_name",
+        "ingested_at",
+        month_start("day").alias("month"),
+        airline_prefix("callsign").alias("callsign_airline"),
+        *[F.col(c).alias(f"raw_{c}" if c == "day" else c) for c in extra],
+        F.explode(F.array(distance)).alias("distance"),
+    )
+    out = [haul_category("distance").alias(c) if c == "flight_category" else F.col(c) for c in FACT_COLUMNS]
+    return staged.select(*out, *[f"raw_{c}" if c == "day" else c for c in extra])
 
 
 def latest_delivery_rows(raw: DataFrame) -> DataFrame:

@@ -121,24 +121,30 @@ def raw_file_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason(raw: DataFrame) -> Column:
-    """Name of the first failing check of a landed row, NULL when it passes."""
+def with_quarantine_reason(raw: DataFrame) -> DataFrame:
+    """Landed rows with ``reason``: the first failing check, NULL when all pass.
+
+    The distance is produced by a one-element ``explode`` so that filters on
+    the reason stay above it and the trigonometry runs once per row.
+    """
     distance = great_circle_km("latitude_1", "longitude_1", "latitude_2", "longitude_2")
-    return (
+    staged = raw.select("*", F.explode(F.array(distance)).alias("_distance"))
+    reason = (
         F.when(_any_null(REQUIRED_FLIGHT_COLUMNS), F.lit(MISSING_REQUIRED))
         .when(flight_day("day").isNull(), F.lit(BAD_DAY))
-        .when(distance.isNull(), F.lit(BAD_COORDINATES))
+        .when(F.col("_distance").isNull(), F.lit(BAD_COORDINATES))
     )
+    return staged.select(*raw.columns, reason.alias("reason"))
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Landed rows failing a check, unchanged, with the first failing check."""
-    return raw.withColumn("reason", quarantine_reason(raw)).where(F.col("reason").isNotNull())
+    return with_quarantine_reason(raw).where(F.col("reason").isNotNull())
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """Landed rows passing every check."""
-    return raw.where(quarantine_reason(raw).isNull())
+    return with_quarantine_reason(raw).where(F.col("reason").isNull()).drop("reason")
 
 
 _SOURCE_COLUMNS_SQL = "callsign, number, icao24, registration, typecode, origin, destination, firstseen, lastseen, day, latitude_1, longitude_1, altitude_1, latitude_2, longitude_2, altitude_2"
