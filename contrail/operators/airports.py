@@ -191,10 +191,17 @@ def airport_positions(rows: DataFrame) -> DataFrame:
     finite = F.lit(True)
     for c in ("lat", "lon"):
         finite = finite & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    obs = obs.where(finite)
-    lat = exact_median(obs, ["airport"], "lat", "latitude")
-    lon = exact_median(obs, ["airport"], "lon", "longitude").drop("n")
-    return lat.join(lon, "airport").select("airport", F.col("n").alias("observations"), "latitude", "longitude")
+    axes = F.array(
+        F.struct(F.lit("latitude").alias("axis"), F.col("lat").alias("v")),
+        F.struct(F.lit("longitude").alias("axis"), F.col("lon").alias("v")),
+    )
+    values = obs.where(finite).select("airport", F.inline(axes))
+    med = exact_median(values, ["airport", "axis"], "v", "m")
+    return med.groupBy("airport").agg(
+        F.first("n").alias("observations"),
+        F.max(F.when(F.col("axis") == "latitude", F.col("m"))).alias("latitude"),
+        F.max(F.when(F.col("axis") == "longitude", F.col("m"))).alias("longitude"),
+    )
 
 
 def _cur(keep: tuple[str, ...] = ()) -> str:

@@ -13,12 +13,15 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``limit`` rows.
 
-    The count is one cheap extra job over the (normally aggregated) side.
-    Beyond the limit the side is left alone and Spark shuffles both sides of
-    the join, with adaptive execution splitting skewed keys.
+    The side (normally an aggregate or a reference list) is checkpointed to
+    the shared checkpoint folder first, so it is computed once: the size
+    check and the join both read the stored rows.  Beyond the limit the side
+    is left alone and Spark shuffles both sides of the join, with adaptive
+    execution splitting skewed keys.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    stored = df.checkpoint()
+    n = stored.limit(limit + 1).count()
+    return F.broadcast(stored) if n <= limit else stored
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, columns: list[str] | tuple[str, ...]) -> Column:

@@ -91,8 +91,10 @@ def typecode_classifier(rows: DataFrame) -> DataFrame:
     ``rows`` are fact rows carrying ``icao24`` and the raw ``firstseen``.
     Returns ``icao24, firstseen, typecode, predicted_typecode`` per test row.
     """
-    train = rows.where(~is_held_out())
-    test = rows.where(is_held_out())
+    cols = ["icao24", "firstseen", "typecode", "callsign", "callsign_airline", "origin", "destination", "distance"]
+    narrow = rows.select(*cols).checkpoint()
+    train = narrow.where(~is_held_out())
+    test = narrow.where(is_held_out())
     tables, fallback = train_typecode_classifier(train)
     return predict_typecode(test, tables, fallback).select("icao24", "firstseen", "typecode", "predicted_typecode")
 
@@ -136,7 +138,9 @@ def flight_duration_model(rows: DataFrame) -> DataFrame:
     first/last-seen texts.  Returns ``icao24, firstseen, distance,
     actual_minutes, predicted_minutes`` per test row.
     """
-    timed = with_airborne_minutes(rows.where(F.col("distance").isNotNull()))
+    timed = with_airborne_minutes(rows.where(F.col("distance").isNotNull())).select(
+        "icao24", "firstseen", "origin", "destination", "distance", "minutes"
+    ).checkpoint()
     train = timed.where(~is_held_out())
     test = timed.where(is_held_out())
     route, intercept, slope = train_duration_model(train)
@@ -155,7 +159,12 @@ def flight_anomaly_scores(rows: DataFrame) -> DataFrame:
     the route's median airborne time (capped at 3).  ``rows`` are fact rows
     carrying ``icao24`` and the raw first/last-seen texts.
     """
-    timed = with_airborne_minutes(rows).withColumn("hour", utc_hour_of(utc_epoch_seconds("firstseen")))
+    timed = (
+        with_airborne_minutes(rows)
+        .withColumn("hour", utc_hour_of(utc_epoch_seconds("firstseen")))
+        .select("icao24", "callsign", "firstseen", "origin", "destination", "typecode", "distance", "minutes", "hour")
+        .checkpoint()
+    )
     route = timed.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("route_flights"))
     route_type = timed.groupBy("origin", "destination", "typecode").agg(F.count(F.lit(1)).alias("type_flights"))
     origin_hour = timed.groupBy("origin", "hour").agg(F.count(F.lit(1)).alias("hour_flights"))

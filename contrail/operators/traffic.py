@@ -40,10 +40,13 @@ def day_calendar(days: DataFrame, column: str = "day") -> DataFrame:
 
 
 def _category_counts(fact: DataFrame) -> DataFrame:
+    """Flights per month and category, stored once: the calendar and the
+    counts both read the stored aggregate instead of scanning flights twice."""
     return (
         fact.where(F.col("month").isNotNull() & F.col("flight_category").isNotNull())
         .groupBy("month", "flight_category")
         .agg(F.count(F.lit(1)).alias("flights"))
+        .checkpoint()
     )
 
 
@@ -97,7 +100,9 @@ def rolling_7day_flights(fact: DataFrame) -> DataFrame:
     Each day's count is spread to the seven days whose window contains it and
     summed there, so the moving sum is an ordinary distributed aggregate.
     """
-    counts = fact.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("flights"))
+    counts = (
+        fact.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("flights")).checkpoint()
+    )
     spread = (
         counts.select(F.explode(F.sequence("day", F.date_add("day", 6))).alias("day"), "flights")
         .groupBy("day")
@@ -167,6 +172,7 @@ def flights_per_weekday(fact: DataFrame) -> DataFrame:
         fact.where(F.col("day").isNotNull())
         .groupBy(F.trunc("day", "month").alias("month"), weekday.alias("weekday"))
         .agg(F.count(F.lit(1)).alias("flights"))
+        .checkpoint()
     )
     months = counts.select("month").distinct()
     days = (

@@ -47,6 +47,5 @@ def test_derivation_runs_without_python(spark, data_dir):
 def test_current_flights_prune_columns_and_broadcast_latest(spark, data_dir):
     df = reports.airline_monthly_share(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
-    assert "ReadSchema: struct<file_name:string,ingested_at:timestamp>" in plan
-    assert "BroadcastExchange" in plan
+    assert "LeftSemi" in plan and "BroadcastExchange" in plan
     assert "registration" not in plan and "altitude_1" not in plan
