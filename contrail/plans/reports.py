@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import aircraft, airlines, airports, analysis, dimensions, manifests, quality, traffic
-from contrail.operators.flights import current_flights, derive_fact, latest_delivery_rows
+from contrail.operators.flights import current_flights, latest_delivery_rows
 from contrail.sources import storage
 
 
@@ -260,10 +260,6 @@ def manifest_vs_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows of every landed row (all deliveries), without storing them."""
-    return derive_fact(storage.flightlist(spark, source_dir))
-
 
 # Flight network ----------------------------------------------------------------
 
