@@ -70,7 +70,7 @@ def scan_csv_gzip(spark: SparkSession, glob: str, **options: str) -> DataFrame:
     """
     df = scan_csv_glob(spark, glob, **options)
     parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if len(df.inputFiles()) < parallelism:
         df = df.repartition(parallelism)
     return df
 
