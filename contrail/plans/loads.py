@@ -35,7 +35,7 @@ def append_fact(raw: DataFrame, path: str) -> None:
     """Derive fact rows from landed rows and append them by month.
 
     A rerun over the same input appends the same rows again; use
-    :func:`contrail.plans.fact_maintenance.reload_months` to replace months.
+    :func:`contrail.plans.maintenance.reload_months` to replace months.
     """
     storage.sink_append_partitioned(derive_fact(raw), path, "month")
 
