@@ -9,6 +9,7 @@ table it wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators.analysis import long_haul_share
 from contrail.operators.dimensions import aircraft_types_dim
@@ -40,6 +41,39 @@ def append_fact(raw: DataFrame, path: str) -> None:
     storage.sink_append_partitioned(derive_fact(raw), path, "month")
 
 
+def read_landed_csv(spark: SparkSession, glob: str, **options: str) -> DataFrame:
+    """Landed flight CSV shard files as raw rows, every column as text.
+
+    Each file has a header naming its columns.  ``file_name`` is the shard
+    file's own name and ``ingested_at`` the time the file landed (its
+    modification time), both taken from Spark's file metadata, unless the
+    files carry those columns themselves.
+    """
+    df = storage.scan_csv_glob(spark, glob, **options)
+    cols = [c for c in df.columns if c not in ("file_name", "ingested_at")]
+    file_name = F.col("file_name") if "file_name" in df.columns else F.col("_metadata.file_name")
+    landed = (
+        F.col("ingested_at").try_cast("timestamp")
+        if "ingested_at" in df.columns
+        else F.col("_metadata.file_modification_time")
+    )
+    return df.select(*cols, file_name.alias("file_name"), landed.alias("ingested_at"))
+
+
+def load_fact_from_csv(
+    spark: SparkSession, glob: str, warehouse: str | None = None, **options: str
+) -> DataFrame:
+    """Build the fact table from landed CSV shard files; returns the table.
+
+    ``options`` go to the CSV reader, e.g. ``nullValue`` when the files mark
+    missing values with a token so that empty text stays empty text.
+    """
+    warehouse = warehouse or storage.fresh_location(spark, "warehouse")
+    path = table_path(warehouse, FACT_TABLE)
+    append_fact(read_landed_csv(spark, glob, **options), path)
+    return read_fact_table(spark, path)
+
+
 def flights_fact_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the flight fact table from every landed flight row."""
     warehouse = warehouse or storage.fresh_location(spark, "warehouse")
