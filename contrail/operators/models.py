@@ -5,9 +5,9 @@ over the training rows, and applied with joins, so training and scoring are
 ordinary distributed Spark jobs whose cost grows linearly with the flights:
 
 * the type classifier predicts the most frequent training type code of the
-  most specific known context (callsign, then airline and route, then
-  airline and distance band, then airline), falling back to the most
-  frequent type code overall;
+  most specific context seen at least ``MIN_CONTEXT_ROWS`` times (callsign,
+  then airline and route, then airline and distance band, then airline),
+  falling back to the most frequent type code overall;
 * the duration model predicts a route's median training airborne time and,
   for routes without enough training flights, a least-squares line in
   distance fitted on all training rows;
@@ -30,6 +30,8 @@ from contrail.operators.stats import exact_median
 
 # Width of the distance bands used as classifier context, in km.
 DISTANCE_BAND_KM = 250.0
+# Training rows a classifier context needs before its most frequent type is used.
+MIN_CONTEXT_ROWS = 3
 # Training flights a route needs before its own median airborne time is used.
 MIN_ROUTE_FLIGHTS = 3
 # Speeds outside (0, SPEED_LIMIT_KMH] are impossible for the anomaly score.
@@ -42,11 +44,17 @@ def is_held_out(icao24: Column | str = "icao24") -> Column:
     return F.lower(c).endswith("f")
 
 
-def _mode(train: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:
-    """Most frequent ``label`` per ``keys`` (smallest label on ties)."""
+def _mode(train: DataFrame, keys: Sequence[str], label: str, name: str, min_rows: int = 1) -> DataFrame:
+    """Most frequent ``label`` per ``keys`` (smallest label on ties), for keys
+    with at least ``min_rows`` rows."""
     counts = train.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("_n"))
     best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col(label).alias("v")))
-    return counts.groupBy(*keys).agg(best.getField("v").alias(name))
+    return (
+        counts.groupBy(*keys)
+        .agg(best.getField("v").alias(name), F.sum("_n").alias("_rows"))
+        .where(F.col("_rows") >= min_rows)
+        .drop("_rows")
+    )
 
 
 def typecode_features(rows: DataFrame) -> DataFrame:
@@ -66,7 +74,9 @@ TYPE_CONTEXTS: tuple[tuple[str, ...], ...] = (
 def train_typecode_classifier(train: DataFrame) -> tuple[list[DataFrame], str | None]:
     """Per-context most frequent type codes and the overall most frequent one."""
     train = typecode_features(train.where(F.col("typecode").isNotNull()))
-    tables = [_mode(train, list(keys), "typecode", f"_p{i}") for i, keys in enumerate(TYPE_CONTEXTS)]
+    tables = [
+        _mode(train, list(keys), "typecode", f"_p{i}", MIN_CONTEXT_ROWS) for i, keys in enumerate(TYPE_CONTEXTS)
+    ]
     top = (
         train.groupBy("typecode")
         .agg(F.count(F.lit(1)).alias("n"))
