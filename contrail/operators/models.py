@@ -15,7 +15,10 @@ ordinary distributed Spark jobs whose cost grows linearly with the flights:
   departure hour, speed and duration are against the same statistics.
 
 Rows are split by the aircraft's transponder code: codes ending in the hex
-digit ``f`` are held out for evaluation.
+digit ``f`` are held out for evaluation.  The statistic tables that flights
+are joined to (one row per context, route or airport hour) are broadcast
+when a row count proves them small, so a hub route or a dominant airline
+cannot skew the joins.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import utc_epoch_seconds, utc_hour_of
+from contrail.operators.joins import bounded_broadcast
 from contrail.operators.stats import exact_median
 
 # Width of the distance bands used as classifier context, in km.
@@ -90,7 +94,7 @@ def predict_typecode(rows: DataFrame, tables: list[DataFrame], fallback: str | N
     """``rows`` with ``predicted_typecode`` from the most specific known context."""
     scored = typecode_features(rows)
     for keys, table in zip(TYPE_CONTEXTS, tables):
-        scored = scored.join(table, list(keys), "left")
+        scored = scored.join(bounded_broadcast(table), list(keys), "left")
     guesses = [F.col(f"_p{i}") for i in range(len(TYPE_CONTEXTS))] + [F.lit(fallback).cast("string")]
     return scored.withColumn("predicted_typecode", F.coalesce(*guesses))
 
@@ -136,7 +140,7 @@ def train_duration_model(train: DataFrame) -> tuple[DataFrame, float, float]:
 def predict_minutes(rows: DataFrame, route: DataFrame, intercept: float, slope: float) -> DataFrame:
     """``rows`` with ``predicted_minutes``: the route median, else the line."""
     line = F.lit(intercept) + F.lit(slope) * F.col("distance").cast("double")
-    return rows.join(route, ["origin", "destination"], "left").withColumn(
+    return rows.join(bounded_broadcast(route), ["origin", "destination"], "left").withColumn(
         "predicted_minutes", F.coalesce(F.col("route_minutes"), line)
     )
 
@@ -181,11 +185,11 @@ def flight_anomaly_scores(rows: DataFrame) -> DataFrame:
     origin_all = timed.groupBy("origin").agg(F.count(F.lit(1)).alias("origin_flights"))
     median = exact_median(timed, ["origin", "destination"], "minutes", "route_minutes").drop("n")
     scored = (
-        timed.join(route, ["origin", "destination"])
-        .join(route_type, ["origin", "destination", "typecode"])
-        .join(origin_hour, ["origin", "hour"])
-        .join(origin_all, "origin")
-        .join(median, ["origin", "destination"], "left")
+        timed.join(bounded_broadcast(route), ["origin", "destination"])
+        .join(bounded_broadcast(route_type), ["origin", "destination", "typecode"])
+        .join(bounded_broadcast(origin_hour), ["origin", "hour"])
+        .join(bounded_broadcast(origin_all), "origin")
+        .join(bounded_broadcast(median), ["origin", "destination"], "left")
     )
     hours = F.col("minutes") / 60.0
     speed = F.when(hours > 0, F.col("distance").cast("double") / hours)
