@@ -1,8 +1,9 @@
 """Per-aircraft reports: utilisation, leg rotations, speeds and type gaps.
 
-Aircraft are keyed by their transponder code ``icao24``.  The leg window
-partitions by aircraft: one aircraft flies at most a few dozen legs a day,
-so a window partition stays small however large the table grows.
+Aircraft are keyed by their transponder code ``icao24``.  Leg order is
+computed within (aircraft, hour) groups and stitched across groups through a
+small summary table, so a window never holds more than one aircraft-hour of
+legs however the rows are spread over transponder codes.
 """
 
 from __future__ import annotations
@@ -46,28 +47,49 @@ def aircraft_rotations(raw: DataFrame) -> DataFrame:
     destination (NULLs first).  ``continuous`` tells whether the leg leaves
     from where the previous one arrived; ``ground_minutes`` is the time since
     the previous leg was last seen (negative when legs overlap).
+
+    Legs are ordered within (aircraft, UTC hour of first-seen) groups, so no
+    window holds more than one aircraft-hour, even for a transponder code
+    shared by a large share of all rows.  The first leg of a group takes its
+    predecessor from a one-row-per-group summary: the last leg of the
+    aircraft's previous group, found with a window over that small table.
     """
+    first = utc_time("firstseen")
+    last = utc_time("lastseen")
     legs = (
-        raw.select(
-            "icao24",
-            utc_time("firstseen").alias("firstseen"),
-            utc_time("lastseen").alias("lastseen"),
-            "origin",
-            "destination",
-        )
+        raw.select("icao24", first.alias("firstseen"), last.alias("lastseen"), "origin", "destination")
         .where(F.col("firstseen").isNotNull() & F.col("lastseen").isNotNull())
         .distinct()
+        .withColumn("hour_bucket", F.floor(F.unix_seconds("firstseen") / 3600))
     )
-    w = Window.partitionBy("icao24").orderBy(
+    order = [
         F.asc_nulls_first("firstseen"),
         F.asc_nulls_first("lastseen"),
         F.asc_nulls_first("origin"),
         F.asc_nulls_first("destination"),
+    ]
+    in_group = Window.partitionBy("icao24", "hour_bucket").orderBy(*order)
+    ranked = legs.select(
+        "*",
+        F.lag("destination").over(in_group).alias("_lag_dest"),
+        F.lag("lastseen").over(in_group).alias("_lag_last"),
+        (F.row_number().over(in_group) == 1).alias("_first_in_group"),
+    )
+    # Last leg of each group in the same order (struct comparison puts NULLs first).
+    last_leg = F.max(F.struct("firstseen", "lastseen", "origin", "destination"))
+    groups = legs.groupBy("icao24", "hour_bucket").agg(last_leg.alias("_last"))
+    by_aircraft = Window.partitionBy("icao24").orderBy("hour_bucket")
+    before = groups.select(
+        "icao24",
+        "hour_bucket",
+        F.lag(F.col("_last.destination")).over(by_aircraft).alias("_prev_dest"),
+        F.lag(F.col("_last.lastseen")).over(by_aircraft).alias("_prev_last"),
     )
-    prev_dest = F.lag("destination").over(w)
-    prev_last = F.lag("lastseen").over(w)
+    linked = ranked.join(before, ["icao24", "hour_bucket"], "left")
+    prev_dest = F.when(F.col("_first_in_group"), F.col("_prev_dest")).otherwise(F.col("_lag_dest"))
+    prev_last = F.when(F.col("_first_in_group"), F.col("_prev_last")).otherwise(F.col("_lag_last"))
     gap = (F.unix_micros("firstseen") - F.unix_micros(prev_last)).cast("double") / 60e6
-    return legs.select(
+    return linked.select(
         "icao24",
         "firstseen",
         "lastseen",

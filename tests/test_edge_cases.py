@@ -223,3 +223,38 @@ def test_manifest_parsing_rules(spark):
     parsed = {r.page_id: r for r in manifests.manifest_parse(pages).collect()}
     assert parsed[1].version == "2" and len(parsed[1].files) == 5
     assert parsed[2].files is None and parsed[3].files is None and parsed[3].version is None
+
+
+def test_rotations_for_one_busy_transponder_match_sorted_order(spark):
+    import random
+
+    from contrail.operators.aircraft import aircraft_rotations
+
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    legs = set()
+    # Made-up legs of one transponder code: overlapping, same-start and
+    # hours-apart legs, some with unknown airports.
+    for _ in range(400):
+        start = base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 5))
+        end = start + dt.timedelta(minutes=rnd.randrange(-30, 300))
+        origin = rnd.choice(["AAAA", "BBBB", "CCCC", None])
+        dest = rnd.choice(["AAAA", "BBBB", "CCCC", None])
+        legs.add((start, end, origin, dest))
+    text = "%Y-%m-%d %H:%M:%S+00:00"
+    rows = [("beef01", s.strftime(text), e.strftime(text), o, d) for s, e, o, d in legs]
+    raw = spark.createDataFrame(rows, "icao24 string, firstseen string, lastseen string, origin string, destination string")
+    got = {
+        (r.firstseen.timestamp(), r.lastseen.timestamp(), r.origin, r.destination): (r.prev_destination, r.ground_minutes)
+        for r in aircraft_rotations(raw).collect()
+    }
+
+    def key(leg):
+        return (leg[0], leg[1], leg[2] is not None, leg[2] or "", leg[3] is not None, leg[3] or "")
+
+    ordered = sorted(legs, key=key)
+    assert len(got) == len(ordered)
+    for i, (s, e, o, d) in enumerate(ordered):
+        prev = ordered[i - 1] if i else None
+        want = (None, None) if prev is None else (prev[3], (s - prev[1]).total_seconds() / 60)
+        assert got[(s.timestamp(), e.timestamp(), o, d)] == want
