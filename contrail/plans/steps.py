@@ -148,3 +148,39 @@ def extract_embedded_json(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def manifest_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     return manifests.manifest_urls(manifests.extract_embedded_json(storage.record_pages(spark, source_dir)))
+
+
+# Reference SQL (DuckDB) for the steps above, used by the tests.
+_REQUIRED_PRESENT_SQL = (
+    "callsign IS NOT NULL AND typecode IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL"
+    " AND latitude_1 IS NOT NULL AND longitude_1 IS NOT NULL AND latitude_2 IS NOT NULL"
+    " AND longitude_2 IS NOT NULL"
+)
+_DAY_TEXT_SQL = "array_to_string(string_split(split_part(day, ' ', 1), '-')[1:3], '-')"
+_MONTH_TEXT_SQL = "array_to_string(string_split(day, '-')[1:2], '-') || '-01'"
+SCAN_TABLE_SQL = "SELECT * FROM flightlist"
+DROP_INCOMPLETE_SQL = f"SELECT * FROM flightlist WHERE {_REQUIRED_PRESENT_SQL}"
+DROP_COLUMNS_SQL = "SELECT callsign, typecode, origin, destination, day, file_name, ingested_at FROM flightlist"
+FILTER_CATEGORY_SQL = f"SELECT * FROM ({flights.FACT_ROWS_SQL}) f WHERE flight_category = 'long-haul'"
+COUNT_BY_MONTH_TYPE_SQL = f"""
+SELECT count(callsign) AS flights, month, typecode FROM ({flights.FACT_ROWS_SQL}) f
+WHERE flight_category = 'long-haul' GROUP BY month, typecode
+"""
+COUNT_BY_MONTH_SQL = f"""
+SELECT count(callsign) AS total_flights, month FROM ({flights.FACT_ROWS_SQL}) f
+WHERE flight_category = 'long-haul' GROUP BY month
+"""
+FLIGHT_FRACTION_SQL = f"""
+SELECT month, typecode, flights, total_flights, flight_fraction FROM ({analysis.LONG_HAUL_TYPE_SHARE_SQL}) s
+"""
+SINK_APPEND_PARTITIONED_SQL = f"""
+SELECT * FROM ({flights.FACT_ROWS_SQL}) a UNION ALL SELECT * FROM ({flights.FACT_ROWS_SQL}) b
+"""
+PARSE_DATE_SQL = "SELECT day, CAST(TRY_STRPTIME(split_part(day, ' ', 1), '%Y-%m-%d') AS DATE) AS parsed FROM flightlist"
+MONTH_START_SQL = f"SELECT day, CAST(TRY_STRPTIME({_MONTH_TEXT_SQL}, '%Y-%m-%d') AS DATE) AS month FROM flightlist"
+FLIGHT_DAY_SQL = f"SELECT day AS raw_day, CAST(TRY_STRPTIME({_DAY_TEXT_SQL}, '%Y-%m-%d') AS DATE) AS day FROM flightlist"
+HAUL_CATEGORY_SQL = f"SELECT distance, flight_category FROM ({flights.FACT_ROWS_SQL}) f"
+AIRLINE_PREFIX_SQL = """
+SELECT callsign, regexp_extract(callsign, '^[A-Z]{3}', 0) AS callsign_airline FROM flightlist
+WHERE callsign IS NOT NULL
+"""
