@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import BROADCAST_ROW_LIMIT
 
 DAMPING = 0.85
 
@@ -48,11 +47,11 @@ def pagerank(
     checkpointed at once, and the L1 change of the normalised vector is
     checked once per checkpoint.
 
-    The weighted edge list is hash-partitioned by destination once (with a
-    zero-weight self entry per node, so every node receives a value), and the
-    rank vector, one row per airport, is broadcast when its size allows.  A
-    round is then a broadcast join and a per-partition aggregate, with no
-    shuffle of the edges.  Returns ``airport, rank``.
+    The weighted edge list (one row per route, plus a zero-weight self entry
+    per node so every node receives a value) is stored once.  A round is a
+    shuffle join of the edges with the rank vector on the source and a sum
+    of shares per destination; nothing is collected or broadcast per round,
+    so many rounds run inside one job.  Returns ``airport, rank``.
     """
     edges = edges.where(F.col("src") != F.col("dst"))
     nodes = _nodes(edges).checkpoint()
@@ -62,13 +61,10 @@ def pagerank(
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     weighted = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     selfs = nodes.select(F.col("airport").alias("src"), F.col("airport").alias("dst"), F.lit(0.0).alias("p"))
-    parts = max(1, edges.sparkSession.sparkContext.defaultParallelism)
-    share = weighted.unionByName(selfs).repartition(parts, "dst").checkpoint()
-    small = n <= BROADCAST_ROW_LIMIT
+    share = weighted.unionByName(selfs).checkpoint()
 
     def step(x: DataFrame) -> DataFrame:
-        xs = x.withColumnRenamed("airport", "src")
-        inflow = share.join(F.broadcast(xs) if small else xs, "src")
+        inflow = share.join(x.withColumnRenamed("airport", "src"), "src")
         return inflow.groupBy(F.col("dst").alias("airport")).agg(
             (F.lit(damping) * F.sum(F.col("p") * F.col("x")) + F.lit(1.0 / n)).alias("x")
         )
