@@ -130,7 +130,7 @@ def start_hourly_departures_stream(
     :func:`hourly_departures` reads the newest count per key.
     """
     rows = derive_fact(landed, keep=("firstseen",))
-    secs = utc_epoch_seconds("raw_firstseen" if "raw_firstseen" in rows.columns else "firstseen")
+    secs = utc_epoch_seconds("firstseen")
     counts = (
         rows.select("origin", utc_hour_start(secs).alias("window_start"))
         .where(F.col("window_start").isNotNull())
