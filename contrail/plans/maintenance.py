@@ -78,7 +78,7 @@ def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: s
         .select("file_name", "ingested_at")
         .checkpoint()
     )
-    winners_b = bounded_broadcast(winners)
+    winners_b = bounded_broadcast(winners, stored=True)
     new_rows = derive_fact(landed.join(winners_b, ["file_name", "ingested_at"], "left_semi"))
     if _table_exists(spark, fact_path):
         existing = read_fact_table(spark, fact_path)
