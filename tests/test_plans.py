@@ -49,3 +49,10 @@ def test_current_flights_prune_columns_and_broadcast_latest(spark, data_dir):
     plan = _plan(df)
     assert "LeftSemi" in plan and "BroadcastExchange" in plan
     assert "registration" not in plan and "altitude_1" not in plan
+
+
+def test_top_routes_keep_only_top_rows_before_month_shuffle(spark, data_dir):
+    plan = _plan(reports.top_routes_per_month(spark, f"{data_dir}/sf0.001"))
+    partial = plan.index("row_number(), 10, Partial")
+    final = plan.index("row_number(), 10, Final")
+    assert final < plan.index("Exchange hashpartitioning(month", final) < partial
