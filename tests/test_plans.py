@@ -56,3 +56,14 @@ def test_top_routes_keep_only_top_rows_before_month_shuffle(spark, data_dir):
     partial = plan.index("row_number(), 10, Partial")
     final = plan.index("row_number(), 10, Final")
     assert final < plan.index("Exchange hashpartitioning(month", final) < partial
+
+
+def test_month_filter_prunes_fact_partitions(spark, data_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    fact = loads.flights_fact_load(spark, f"{data_dir}/sf0.001")
+    plan = _plan(fact.where(F.col("month") == F.lit(dt.date(2024, 3, 1))).select("typecode"))
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    assert "PartitionFilters: [isnotnull(month" in scan and "(month" in scan and "= 2024-03-01" in scan
