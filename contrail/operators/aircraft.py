@@ -106,11 +106,8 @@ def turnaround_by_airport(rotations: DataFrame, max_minutes: float = MAX_TURN_MI
     turns = rotations.where(
         F.col("continuous") & (F.col("ground_minutes") >= 0) & (F.col("ground_minutes") <= max_minutes)
     ).select(F.col("origin").alias("airport"), "ground_minutes")
-    med = exact_median(turns, ["airport"], "ground_minutes", "median_minutes")
-    avg = turns.groupBy("airport").agg(F.avg("ground_minutes").alias("avg_minutes"))
-    return med.join(avg, "airport").select(
-        "airport", F.col("n").alias("turns"), "median_minutes", "avg_minutes"
-    )
+    med = exact_median(turns, ["airport"], "ground_minutes", "median_minutes", mean="avg_minutes")
+    return med.select("airport", F.col("n").alias("turns"), "median_minutes", "avg_minutes")
 
 
 def implied_speed_outliers(rows: DataFrame, limit_kmh: float = SPEED_LIMIT_KMH) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, out: str = "median", mean: str | None = None
+) -> DataFrame:
     """Per group of ``keys``: the count of non-NULL ``value`` rows and their median.
 
     The median of an even count is the mean of the two middle values.
-    Returns ``keys``, ``n`` and ``out``.
+    Returns ``keys``, ``n`` and ``out``, plus the mean as ``mean`` when that
+    name is given (computed from the same per-value counts).
     """
     keys = list(keys)
     counted = (
@@ -34,6 +37,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
         value,
         F.sum("_c").over(group).alias("_n"),
         F.sum("_c").over(running).alias("_upto"),
+        F.sum(F.col(value) * F.col("_c")).over(group).alias("_total"),
         "_c",
     )
     low = F.floor((F.col("_n") + 1) / 2)
@@ -44,9 +48,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
         return (before < rank) & (rank <= F.col("_upto"))
 
     picked = ranked.where(covers(low) | covers(high))
-    return picked.groupBy(*keys).agg(
+    aggs = [
         F.first("_n").alias("n"),
         (
             (F.max(F.when(covers(low), F.col(value))) + F.max(F.when(covers(high), F.col(value)))) / 2.0
         ).alias(out),
-    )
+    ]
+    if mean:
+        aggs.append((F.first("_total") / F.first("_n")).alias(mean))
+    return picked.groupBy(*keys).agg(*aggs)
