@@ -90,6 +90,11 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 
+def without_secrets(text: Column) -> Column:
+    """``text`` with all spans masked; null stays null."""
+    return F.when(text.isNotNull(), _let(secret_spans(text), lambda spans: redacted(text, spans)))
+
+
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in every document: counts by kind, a digest of the plain ones, and all spans.
 
