@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.components import component_labels
 from contrail.llm.words import mix, shingle_counts
+from contrail.operators.joins import bounded_broadcast
 from contrail.sources.storage import input_table
 
 SHINGLE_WORDS = 5
@@ -30,7 +31,7 @@ SIMILARITY = 0.8
 BANDS = 12
 ROWS = 3
 # Texts of a bucket that unlinked members are compared with in each later round.
-CENTRES = 8
+CENTRES = 3
 # Shingles are counted in this many slots.  A slot's share of the documents is
 # off by at most the shingles of an average document over SLOTS, at any corpus size.
 SLOTS = 1 << 18
@@ -231,6 +232,10 @@ def documents_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _with_texts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """``a, b, text_a, text_b`` for pairs of ids."""
-    by_b = pairs.join(rows.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    both = by_b.join(rows.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+
+    def texts_of(side: str) -> DataFrame:
+        wanted = pairs.select(F.col(side).alias("id")).distinct()
+        return rows.join(bounded_broadcast(wanted), "id", "left_semi").toDF(side, f"text_{side}")
+
+    both = pairs.join(texts_of("b"), "b").join(texts_of("a"), "a")
     return both.select("a", "b", "text_a", "text_b")
