@@ -1,7 +1,7 @@
 """SentencePiece token ids of texts, with the next best segmentations.
 
 A text is cut where no piece can cross: before spaces and around line breaks.
-Equal parts are segmented once per block.  The forward Viterbi pass gives the best
+Each worker remembers the parts that it has segmented.  The forward Viterbi pass gives the best
 score up to every place of a part; these scores are exact estimates for an A*
 search back from its end, which yields segmentations from best to worst.  The
 best alternatives of a text lie in the parts that lose least by a change, so
@@ -25,8 +25,8 @@ from contrail.sources.storage import input_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
-# More text at once has more repeated parts.
-BLOCK_BYTES = 1 << 22
+# Segmented parts that a Python worker remembers before it starts anew.
+REMEMBERED = 1_000_000
 _FILTER_BITS = 20
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -152,6 +152,11 @@ class Lattice:
         self.by_target = np.argsort(self.target, kind="stable")
         self.targets = self.target[self.by_target]
 
+    @classmethod
+    def of(cls, pieces: Pieces, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Lattice:
+        """The lattice of the parts of ``data`` with these starts and sizes."""
+        return cls(pieces, data[_ranges(starts, sizes)], np.concatenate([[0], np.cumsum(sizes)]))
+
     def segmentations(self, part: int, count: int) -> list[tuple[float, list[int]]]:
         """The ``count`` best segmentations of a part, as loss against the best and token ids."""
         first, last = int(self.first[part]), int(self.last[part])
@@ -176,11 +181,49 @@ class Lattice:
         return out
 
 
+class Memory:
+    """Best segmentation of all parts seen so far, found by hash: token ids, score, least loss by a change."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begins, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.scores, self.loss = np.zeros(0), np.zeros(0)
+
+    def places(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where the parts with these distinct, sorted hashes are; new ones are segmented first."""
+        if len(self.hashes) > REMEMBERED:
+            self.forget()
+        new = np.ones(len(hashes), bool)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            new = self.hashes[at] != hashes
+        if new.any():
+            lattice = Lattice.of(self.pieces, data, starts[new], sizes[new])
+            order = np.argsort(np.concatenate([self.hashes, hashes[new]]))
+            more = {
+                "hashes": hashes[new],
+                "begins": lattice.path_begins[:-1] + len(self.tokens),
+                "lengths": np.diff(lattice.path_begins),
+                "scores": lattice.best[lattice.last],
+                "loss": lattice.loss,
+            }
+            for name, values in more.items():
+                setattr(self, name, np.concatenate([getattr(self, name), values])[order])
+            self.tokens = np.concatenate([self.tokens, lattice.path_ids.astype(np.int32)])
+        return np.searchsorted(self.hashes, hashes)
+
+
+_memories: dict[str, Memory] = {}
+
 _EDITS = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("ids", pa.list_(pa.int32()))]))
 _OTHERS = pa.list_(pa.struct([("loss", pa.float64()), ("edits", _EDITS)]))
 
 
-def _encoded(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, count: int) -> list[pa.Array]:
+def _encoded(memory: Memory, data: np.ndarray, offsets: np.ndarray, count: int) -> list[pa.Array]:
     """``ids, score, others`` of the texts of a block."""
     texts = len(offsets) - 1
     data = np.insert(data, offsets[:-1], 0x20)
@@ -192,18 +235,16 @@ def _encoded(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, count: int)
     starts = np.flatnonzero(cut)
     sizes = np.diff(np.append(starts, len(data)))
     total = _prefix_sums(data)
-    _, where, part = np.unique(
+    hashes, where, part = np.unique(
         (total[starts + sizes] - total[starts]) * _power_tables(len(data) + 1)[1][starts], return_index=True, return_inverse=True
     )
-    begins = np.concatenate([[0], np.cumsum(sizes[where])])
-    lattice = Lattice(pieces, data[_ranges(starts[where], sizes[where])], begins)
-
-    lengths = np.diff(lattice.path_begins)[part]
-    ids = lattice.path_ids[_ranges(lattice.path_begins[part], lengths)]
+    place = memory.places(hashes, data, starts[where], sizes[where])[part]
+    lengths = memory.lengths[place]
+    ids = memory.tokens[_ranges(memory.begins[place], lengths)]
     token_at = np.concatenate([[0], np.cumsum(lengths)])
     text_at = np.searchsorted(starts, offsets)
-    scores = np.add.reduceat(lattice.best[lattice.last][part], text_at[:-1])
-    loss = lattice.loss[part]
+    scores = np.add.reduceat(memory.scores[place], text_at[:-1])
+    loss = memory.loss[place]
     chosen: list[list[int]] = [[] for _ in range(texts)]
     for _ in range(count - 1):
         least = np.minimum.reduceat(loss, text_at[:-1])
@@ -212,10 +253,12 @@ def _encoded(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, count: int)
         for t, p in zip(text.tolist(), hits[one].tolist(), strict=True):
             chosen[t].append(p)
         loss[hits[one]] = np.inf
-    known: dict[int, list[tuple[float, list[int]]]] = {}
+    changed = np.unique(part[[p for places in chosen for p in places]]) if any(chosen) else np.zeros(0, np.int64)
+    lattice = Lattice.of(memory.pieces, data, starts[where[changed]], sizes[where[changed]]) if len(changed) else None
+    known = {p: lattice.segmentations(i, count) for i, p in enumerate(changed.tolist())}
     others = []
     for t, places in enumerate(chosen):
-        ways = [known.get(int(part[p])) or known.setdefault(int(part[p]), lattice.segmentations(int(part[p]), count)) for p in places]
+        ways = [known[int(part[p])] for p in places]
         mixes = sorted(product(*(range(len(w)) for w in ways)), key=lambda m, ways=ways: (sum(w[i][0] for w, i in zip(ways, m, strict=True)), m))
         base = int(token_at[text_at[t]])
         others.append(
@@ -261,9 +304,11 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if model_file not in _memories:
+            _memories[model_file] = Memory(pieces.value)
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
-                columns = _encoded(pieces.value, data, offsets, best)
+            for first, data, offsets in text_blocks(batch.column(1)):
+                columns = _encoded(_memories[model_file], data, offsets, best)
                 ids = batch.column(0).slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", "ids", "score", "others"])
 
