@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 # The first <pre> element whose style attribute is exactly
 # "white-space: pre-wrap;" (other attributes allowed), and its text.
-MANIFEST_BLOCK_PATTERN = r"""(?s)<pre\b[^>]*?\bstyle=(["'])white-space: pre-wrap;\1[^>]*>(.*?)</pre>"""
+MANIFEST_BLOCK_PATTERN = r"""(?s)<pre\b[^>]*?\sstyle=(["'])white-space: pre-wrap;\1[^>]*>(.*?)</pre>"""
 # HTML entities decoded in the block, in this order (ampersand last).
 ENTITY_REPLACEMENTS = (("&quot;", '"'), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&"))
 
@@ -47,8 +47,9 @@ def manifest_text(html: Column | str) -> Column:
 def parse_manifest(text: Column | str) -> Column:
     """The manifest as ``struct<metadata: struct<version>, files: array<...>>``.
 
-    Text that is not a JSON object gives NULL fields, so pages without a
-    valid manifest yield no files.
+    Text that is not one JSON object, and nothing after it, gives NULL, so
+    pages without a valid manifest yield no files.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, MANIFEST_SCHEMA, {"mode": "PERMISSIVE"})
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(MANIFEST_SCHEMA), {"mode": "PERMISSIVE"})
+    return F.when(F.size(listed) == 1, F.get(listed, 0))

@@ -86,6 +86,8 @@ def pagerank(
             if change < tol * total:
                 break
         prev = x
+    else:
+        raise RuntimeError(f"ranks still changed after {max_iter} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("airport", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -123,6 +125,8 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still changed after {max_iter} rounds")
     sizes = labels.groupBy(F.col("label")).agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("airport", F.col("label").alias("component"), "component_size")
 
@@ -163,4 +167,6 @@ def hop_distance(edges: DataFrame, source: str, max_iter: int = 10_000) -> DataF
             break
         reached = reached.union(nxt).checkpoint()
         frontier = nxt
+    else:
+        raise RuntimeError(f"airports were still being reached after {max_iter} hops")
     return reached

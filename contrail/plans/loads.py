@@ -90,6 +90,20 @@ def airlines_dim_load(spark: SparkSession, source_dir: str, warehouse: str | Non
     return spark.read.parquet(path)
 
 
+def load_airlines_from_file(spark: SparkSession, path: str, warehouse: str | None = None, **options: str) -> DataFrame:
+    """Replace the airlines table with the lines of the headerless reference file, unchanged."""
+    table = table_path(warehouse or storage.fresh_location(spark, "warehouse"), AIRLINES_TABLE)
+    storage.sink_overwrite(storage.scan_csv_schema(spark, path, **options), table)
+    return spark.read.parquet(table)
+
+
+def load_aircraft_types_from_csv(spark: SparkSession, path: str, warehouse: str | None = None, **options: str) -> DataFrame:
+    """Replace the aircraft-types table with one row per Designator of the reference CSV."""
+    table = table_path(warehouse or storage.fresh_location(spark, "warehouse"), AIRCRAFT_TYPES_TABLE)
+    storage.sink_overwrite(aircraft_types_dim(storage.scan_csv_header(spark, path, **options)), table)
+    return spark.read.parquet(table)
+
+
 def aircraft_types_dim_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the aircraft-types table with one row per Designator."""
     warehouse = warehouse or storage.fresh_location(spark, "warehouse")

@@ -44,7 +44,7 @@ def reload_months(raw: DataFrame, fact_path: str, months: Iterable | None = None
     ``months`` defaults to every month value the input derives (NULL
     included).  Partitions of other months are untouched and a rerun leaves
     the same table.  A month in ``months`` for which the input derives no row
-    keeps its previous partition.
+    is left without rows.
     """
     fact = derive_fact(raw)
     if months is not None:
@@ -54,6 +54,18 @@ def reload_months(raw: DataFrame, fact_path: str, months: Iterable | None = None
             cond = cond | F.col("month").isNull()
         fact = fact.where(cond)
     storage.overwrite_partitions(fact, fact_path, "month")
+    if months is not None:
+        _clear_months(raw.sparkSession, fact_path, set(wanted) - _months(fact))
+
+
+def _months(rows: DataFrame) -> set:
+    """The distinct months of ``rows``, a few hundred at most."""
+    return {row.month for row in rows.select("month").distinct().collect()}
+
+
+def _clear_months(spark: SparkSession, fact_path: str, months: set) -> None:
+    stale = months & _months(read_fact_table(spark, fact_path))
+    storage.clear_partitions(spark, fact_path, "month", stale)
 
 
 def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: str) -> None:
@@ -83,11 +95,12 @@ def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: s
     if _table_exists(spark, fact_path):
         existing = read_fact_table(spark, fact_path)
         replaced = existing.join(winners_b.select("file_name"), "file_name", "left_semi")
-        touched = replaced.select("month").union(new_rows.select("month")).distinct()
+        touched = replaced.select("month").union(new_rows.select("month")).distinct().checkpoint()
         kept = existing.join(bounded_broadcast(touched), existing["month"].eqNullSafe(touched["month"]), "left_semi")
         kept = kept.join(winners_b.select("file_name"), "file_name", "left_anti")
         rebuilt = kept.unionByName(new_rows).checkpoint()
         storage.overwrite_partitions(rebuilt, fact_path, "month")
+        _clear_months(spark, fact_path, _months(touched) - _months(rebuilt))
     else:
         storage.sink_append_partitioned(new_rows, fact_path, "month")
     new_ledger = ledger.unionByName(winners).groupBy("file_name").agg(F.max("ingested_at").alias("ingested_at"))
@@ -96,7 +109,7 @@ def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: s
 
 def quarantine_load(raw: DataFrame, fact_path: str, quarantine_path: str) -> None:
     """Append failing rows with their reason to quarantine and the rest to the fact table."""
-    storage.sink_overwrite(quality.quarantined_rows(raw), quarantine_path)
+    quality.quarantined_rows(raw).write.mode("append").parquet(quarantine_path)
     storage.sink_append_partitioned(derive_fact(quality.accepted_rows(raw)), fact_path, "month")
 
 

@@ -8,6 +8,7 @@ partitioned by ``month`` so month filters prune whole directories.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -65,14 +66,10 @@ def scan_csv_schema(
 def scan_csv_gzip(spark: SparkSession, glob: str, **options: str) -> DataFrame:
     """Gzipped CSV files with headers; executors decompress one file per task.
 
-    Gzip is not splittable, so a file is read by a single task; the result is
-    hash-repartitioned when the files are fewer than the cores.
+    Gzip is not splittable, so a file is read by a single task; repartition
+    the result if there are few files.
     """
-    df = scan_csv_glob(spark, glob, **options)
-    parallelism = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < parallelism:
-        df = df.repartition(parallelism)
-    return df
+    return scan_csv_glob(spark, glob, **options)
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
@@ -117,6 +114,14 @@ def overwrite_partitions(
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable) -> None:
+    """Leave the partitions of a Parquet table with these values without rows."""
+    schema = spark.read.parquet(path).drop(column).schema
+    for value in values:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -39,8 +39,11 @@ COPY_KEY = FLIGHT_SOURCE_COLUMNS + ("file_name",)
 
 
 def landed_flights(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of landed rows, oldest delivery file first."""
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
+    """Streaming DataFrame of landed rows, oldest delivery file first.
+
+    Files count however much older they are than those read before.
+    """
+    reader = spark.readStream.schema(LANDED_SCHEMA).options(latestFirst="false", maxFileAge="36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(landing_dir)

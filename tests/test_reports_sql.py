@@ -9,7 +9,7 @@ import pytest
 from contrail.operators import aircraft, airlines, airports, dimensions, manifests, quality, traffic
 from contrail.operators.flights import CURRENT_FLIGHTS_SQL, FACT_ROWS_SQL
 from contrail.plans import loads, maintenance, reports
-from conftest import assert_rows_match
+from row_comparison import assert_rows_match
 
 CASES = [
     ("airline_dim_dedup", reports.airline_dim_dedup, dimensions.AIRLINE_DIM_DEDUP_SQL),
