@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.words import text_blocks, word_hashes
+from contrail.operators.joins import bounded_broadcast
 from contrail.sources.storage import input_table
 
 WORD_SLOTS = 1 << 18
@@ -153,7 +154,7 @@ def judge(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_col
     priors = paths.join(hosts, F.col("host").eqNullSafe(F.col("h"))).select(
         F.col("host").alias("h"), F.col("path").alias("p"), _shrunk(paths, F.col("host_rate")).alias("prior")
     )
-    judged = rows.join(priors, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")), "left")
+    judged = rows.join(bounded_broadcast(priors), F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")), "left")
     score = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("prior")))))
     return judged.select("doc", score.alias("score"), "evidence", "prior")
 
