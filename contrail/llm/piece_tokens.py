@@ -26,7 +26,9 @@ from contrail.sources.storage import input_table
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
 # Segmented parts that a Python worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+# Large enough that new parts come in numbers, small enough for several workers on a machine.
+BLOCK_BYTES = 1 << 20
 _FILTER_BITS = 20
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -307,7 +309,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         if model_file not in _memories:
             _memories[model_file] = Memory(pieces.value)
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1)):
+            for first, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
                 columns = _encoded(_memories[model_file], data, offsets, best)
                 ids = batch.column(0).slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", "ids", "score", "others"])
