@@ -52,10 +52,13 @@ def filter_category(df: DataFrame, category: str = LONG_HAUL) -> DataFrame:
     return df.where(F.col("flight_category") == F.lit(category))
 
 
-def derive_fact(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def derive_fact(
+    raw: DataFrame, keep: Iterable[str] = (), with_distance: bool = True, complete_only: bool = True
+) -> DataFrame:
     """Fact rows of landed flight rows.
 
-    Rows missing a required value are dropped before any cast.  ``day`` and
+    Rows missing a required value are dropped before any cast, unless
+    ``complete_only`` is false.  ``day`` and
     ``month`` are both cut from the raw text; the distance is the haversine
     distance of the 32-bit coordinates; the category follows the distance;
     the airline prefix is the callsign's three leading capitals.  ``keep``
@@ -66,11 +69,12 @@ def derive_fact(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     the distance or the category (``distance IS NOT NULL``, ``flight_category
     = 'long-haul'``) then stay above it instead of being pushed down with a
     copy of the trigonometry inlined, so it runs once per row, inside
-    generated code.
+    generated code.  Spark cannot drop it where nothing reads it: reports that
+    need neither column pass ``with_distance=False`` and get rows without them.
     """
     extra = [c for c in keep if c not in FACT_COLUMNS or c == "day"]
-    distance = great_circle_km("latitude_1", "longitude_1", "latitude_2", "longitude_2")
-    staged = drop_incomplete(raw).select(
+    distance = F.explode(F.array(great_circle_km("latitude_1", "longitude_1", "latitude_2", "longitude_2")))
+    staged = (drop_incomplete(raw) if complete_only else raw).select(
         "callsign",
         "typecode",
         "origin",
@@ -81,9 +85,10 @@ def derive_fact(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         month_start("day").alias("month"),
         airline_prefix("callsign").alias("callsign_airline"),
         *[F.col(c).alias(f"raw_{c}" if c == "day" else c) for c in extra],
-        F.explode(F.array(distance)).alias("distance"),
+        *([distance.alias("distance")] if with_distance else []),
     )
-    out = [haul_category("distance").alias(c) if c == "flight_category" else F.col(c) for c in FACT_COLUMNS]
+    columns = [c for c in FACT_COLUMNS if with_distance or c not in ("distance", "flight_category")]
+    out = [haul_category("distance").alias(c) if c == "flight_category" else F.col(c) for c in columns]
     return staged.select(*out, *[f"raw_{c}" if c == "day" else c for c in extra])
 
 
@@ -97,9 +102,9 @@ def latest_delivery_rows(raw: DataFrame) -> DataFrame:
     return raw.join(bounded_broadcast(latest), ["file_name", "ingested_at"], "left_semi")
 
 
-def current_flights(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """Fact rows of each file's current delivery, repeats kept."""
-    return derive_fact(latest_delivery_rows(raw), keep)
+def current_flights(raw: DataFrame, keep: Iterable[str] = (), **options: bool) -> DataFrame:
+    """Fact rows of each file's current delivery, repeats kept; ``options`` go to :func:`derive_fact`."""
+    return derive_fact(latest_delivery_rows(raw), keep, **options)
 
 
 # Reference SQL (DuckDB dialect) for the derivation above, used by the tests

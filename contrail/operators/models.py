@@ -106,17 +106,21 @@ def typecode_classifier(rows: DataFrame) -> DataFrame:
     Returns ``icao24, firstseen, typecode, predicted_typecode`` per test row.
     """
     cols = ["icao24", "firstseen", "typecode", "callsign", "callsign_airline", "origin", "destination", "distance"]
-    narrow = rows.select(*cols).checkpoint()
+    narrow = rows.select(*cols)
     train = narrow.where(~is_held_out())
     test = narrow.where(is_held_out())
     tables, fallback = train_typecode_classifier(train)
     return predict_typecode(test, tables, fallback).select("icao24", "firstseen", "typecode", "predicted_typecode")
 
 
+def airborne_minutes() -> Column:
+    """Last-seen minus first-seen in minutes; null where either cannot be read."""
+    return (utc_epoch_seconds("lastseen") - utc_epoch_seconds("firstseen")).cast("double") / 60.0
+
+
 def with_airborne_minutes(rows: DataFrame) -> DataFrame:
-    """Rows with ``minutes`` airborne (last-seen minus first-seen), timed rows only."""
-    minutes = (utc_epoch_seconds("lastseen") - utc_epoch_seconds("firstseen")).cast("double") / 60.0
-    return rows.withColumn("minutes", minutes).where(F.col("minutes").isNotNull())
+    """Rows with ``minutes`` airborne, timed rows only."""
+    return rows.withColumn("minutes", airborne_minutes()).where(F.col("minutes").isNotNull())
 
 
 def train_duration_model(train: DataFrame) -> tuple[DataFrame, float, float]:
@@ -154,7 +158,7 @@ def flight_duration_model(rows: DataFrame) -> DataFrame:
     """
     timed = with_airborne_minutes(rows.where(F.col("distance").isNotNull())).select(
         "icao24", "firstseen", "origin", "destination", "distance", "minutes"
-    ).checkpoint()
+    )
     train = timed.where(~is_held_out())
     test = timed.where(is_held_out())
     route, intercept, slope = train_duration_model(train)
@@ -170,25 +174,24 @@ def flight_anomaly_scores(rows: DataFrame) -> DataFrame:
     aircraft-type rarity on the route (``1 - share of the route's flights``),
     departure-hour rarity at the origin (``1 - hour share``), an impossible
     implied speed (3 points), and the relative gap between airborne time and
-    the route's median airborne time (capped at 3).  ``rows`` are fact rows
-    carrying ``icao24`` and the raw first/last-seen texts.
+    the route's median airborne time (capped at 3).  A component that cannot
+    be told for want of a value counts in full, but for the speed.  ``rows``
+    are fact rows, complete or not, carrying ``icao24`` and the raw
+    first/last-seen texts; every row gets a score.
     """
-    timed = (
-        with_airborne_minutes(rows)
-        .withColumn("hour", utc_hour_of(utc_epoch_seconds("firstseen")))
-        .select("icao24", "callsign", "firstseen", "origin", "destination", "typecode", "distance", "minutes", "hour")
-        .checkpoint()
-    )
+    timed = rows.withColumns(
+        {"minutes": airborne_minutes(), "hour": utc_hour_of(utc_epoch_seconds("firstseen"))}
+    ).select("icao24", "callsign", "firstseen", "origin", "destination", "typecode", "distance", "minutes", "hour")
     route = timed.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("route_flights"))
     route_type = timed.groupBy("origin", "destination", "typecode").agg(F.count(F.lit(1)).alias("type_flights"))
     origin_hour = timed.groupBy("origin", "hour").agg(F.count(F.lit(1)).alias("hour_flights"))
     origin_all = timed.groupBy("origin").agg(F.count(F.lit(1)).alias("origin_flights"))
-    median = exact_median(timed, ["origin", "destination"], "minutes", "route_minutes").drop("n")
+    median = exact_median(timed.where("minutes IS NOT NULL"), ["origin", "destination"], "minutes", "route_minutes").drop("n")
     scored = (
-        timed.join(bounded_broadcast(route), ["origin", "destination"])
-        .join(bounded_broadcast(route_type), ["origin", "destination", "typecode"])
-        .join(bounded_broadcast(origin_hour), ["origin", "hour"])
-        .join(bounded_broadcast(origin_all), "origin")
+        timed.join(bounded_broadcast(route), ["origin", "destination"], "left")
+        .join(bounded_broadcast(route_type), ["origin", "destination", "typecode"], "left")
+        .join(bounded_broadcast(origin_hour), ["origin", "hour"], "left")
+        .join(bounded_broadcast(origin_all), "origin", "left")
         .join(bounded_broadcast(median), ["origin", "destination"], "left")
     )
     hours = F.col("minutes") / 60.0
@@ -200,11 +203,11 @@ def flight_anomaly_scores(rows: DataFrame) -> DataFrame:
     )
     impossible = F.when(hours <= 0, F.lit(True)).otherwise(F.coalesce(speed > SPEED_LIMIT_KMH, F.lit(False)))
     score = (
-        F.lit(1.0) / F.col("route_flights")
-        + (F.lit(1.0) - type_share)
-        + (F.lit(1.0) - hour_share)
+        F.coalesce(F.lit(1.0) / F.col("route_flights"), F.lit(1.0))
+        + F.coalesce(F.lit(1.0) - type_share, F.lit(1.0))
+        + F.coalesce(F.lit(1.0) - hour_share, F.lit(1.0))
         + F.when(impossible, F.lit(3.0)).otherwise(F.lit(0.0))
-        + F.least(F.coalesce(gap, F.lit(0.0)), F.lit(3.0))
+        + F.when(F.col("minutes").isNull(), F.lit(3.0)).otherwise(F.least(F.coalesce(gap, F.lit(0.0)), F.lit(3.0)))
     )
     return scored.select(
         "icao24",

@@ -131,16 +131,10 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     return labels.join(sizes, "label").select("airport", F.col("label").alias("component"), "component_size")
 
 
-def busiest_origin(fact: DataFrame) -> str | None:
-    """The origin with the most rows; ties go to the smallest code."""
-    top = (
-        fact.where(F.col("origin").isNotNull())
-        .groupBy("origin")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("origin"))
-        .first()
-    )
-    return None if top is None else top["origin"]
+def busiest_origin(edges: DataFrame) -> str | None:
+    """The origin with the most flights; ties go to the smallest code."""
+    top = edges.groupBy("src").agg(F.sum("w").alias("n")).orderBy(F.desc("n"), F.asc("src")).first()
+    return None if top is None else top["src"]
 
 
 def hop_distance(edges: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame:

@@ -15,8 +15,13 @@ from contrail.operators.flights import current_flights, latest_delivery_rows
 from contrail.sources import storage
 
 
-def _current(spark: SparkSession, source_dir: str, keep=()) -> DataFrame:
-    return current_flights(storage.flightlist(spark, source_dir), keep)
+def _current(spark: SparkSession, source_dir: str, keep=(), **options: bool) -> DataFrame:
+    return current_flights(storage.flightlist(spark, source_dir), keep, **options)
+
+
+def _undistanced(spark: SparkSession, source_dir: str, keep=()) -> DataFrame:
+    """Current flights for reports that read neither distance nor category."""
+    return _current(spark, source_dir, keep, with_distance=False)
 
 
 def _latest_raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def designator_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 # Airlines and aircraft types ------------------------------------------------
 
 def flights_by_airline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.flights_by_airline(_current(spark, source_dir), storage.airline_lines(spark, source_dir))
+    return airlines.flights_by_airline(_undistanced(spark, source_dir), storage.airline_lines(spark, source_dir))
 
 
 def flights_by_aircraft_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,15 +53,15 @@ def flights_by_aircraft_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unknown_airline_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.unknown_airline_prefixes(_current(spark, source_dir), storage.airline_lines(spark, source_dir))
+    return airlines.unknown_airline_prefixes(_undistanced(spark, source_dir), storage.airline_lines(spark, source_dir))
 
 
 def unknown_typecodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.unknown_typecodes(_current(spark, source_dir), storage.type_designators(spark, source_dir))
+    return airlines.unknown_typecodes(_undistanced(spark, source_dir), storage.type_designators(spark, source_dir))
 
 
 def airline_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.airline_monthly_share(_current(spark, source_dir))
+    return airlines.airline_monthly_share(_undistanced(spark, source_dir))
 
 
 def airline_haul_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,31 +74,31 @@ def long_haul_share_by_airline(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def country_flights_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.country_flights_monthly(_current(spark, source_dir), storage.airline_lines(spark, source_dir))
+    return airlines.country_flights_monthly(_undistanced(spark, source_dir), storage.airline_lines(spark, source_dir))
 
 
 def aircraft_type_fleet_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.aircraft_type_fleet_mix(_current(spark, source_dir, keep=("icao24",)))
+    return airlines.aircraft_type_fleet_mix(_undistanced(spark, source_dir, keep=("icao24",)))
 
 
 def airline_fleet_size_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.airline_fleet_size_monthly(_current(spark, source_dir, keep=("icao24",)))
+    return airlines.airline_fleet_size_monthly(_undistanced(spark, source_dir, keep=("icao24",)))
 
 
 def airline_fleet_size_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.airline_fleet_size_approx(_current(spark, source_dir, keep=("icao24",)))
+    return airlines.airline_fleet_size_approx(_undistanced(spark, source_dir, keep=("icao24",)))
 
 
 def fleet_changes_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.fleet_changes_monthly(_current(spark, source_dir, keep=("icao24",)))
+    return airlines.fleet_changes_monthly(_undistanced(spark, source_dir, keep=("icao24",)))
 
 
 def airline_route_count_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.airline_route_count_monthly(_current(spark, source_dir))
+    return airlines.airline_route_count_monthly(_undistanced(spark, source_dir))
 
 
 def airline_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airlines.airline_monthly_trend(_current(spark, source_dir))
+    return airlines.airline_monthly_trend(_undistanced(spark, source_dir))
 
 
 # Traffic over time -----------------------------------------------------------
@@ -111,11 +116,11 @@ def daily_flight_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_7day_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return traffic.rolling_7day_flights(_current(spark, source_dir))
+    return traffic.rolling_7day_flights(_undistanced(spark, source_dir))
 
 
 def busiest_day_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return traffic.busiest_day_per_month(_current(spark, source_dir))
+    return traffic.busiest_day_per_month(_undistanced(spark, source_dir))
 
 
 def category_pivot_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,7 +132,7 @@ def traffic_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flights_per_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return traffic.flights_per_weekday(_current(spark, source_dir))
+    return traffic.flights_per_weekday(_undistanced(spark, source_dir))
 
 
 def flight_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,19 +157,19 @@ def active_aircraft_approx_daily(spark: SparkSession, source_dir: str) -> DataFr
 # Airports and routes ---------------------------------------------------------
 
 def airport_daily_movements(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airports.airport_daily_movements(_current(spark, source_dir))
+    return airports.airport_daily_movements(_undistanced(spark, source_dir))
 
 
 def airport_monthly_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airports.airport_monthly_rank(_current(spark, source_dir))
+    return airports.airport_monthly_rank(_undistanced(spark, source_dir))
 
 
 def airport_degree_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airports.airport_degree_monthly(_current(spark, source_dir))
+    return airports.airport_degree_monthly(_undistanced(spark, source_dir))
 
 
 def top_routes_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airports.top_routes_per_month(_current(spark, source_dir))
+    return airports.top_routes_per_month(_undistanced(spark, source_dir))
 
 
 def route_distance_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,15 +177,15 @@ def route_distance_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_departure_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airports.hourly_departure_profile(_current(spark, source_dir, keep=("firstseen",)))
+    return airports.hourly_departure_profile(_undistanced(spark, source_dir, keep=("firstseen",)))
 
 
 def airport_pair_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airports.airport_pair_balance(_current(spark, source_dir))
+    return airports.airport_pair_balance(_undistanced(spark, source_dir))
 
 
 def route_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
-    return airports.route_lifecycle(_current(spark, source_dir))
+    return airports.route_lifecycle(_undistanced(spark, source_dir))
 
 
 def route_heavy_hitters_approx(spark: SparkSession, source_dir: str, share: float = 0.001) -> DataFrame:
@@ -189,7 +194,7 @@ def route_heavy_hitters_approx(spark: SparkSession, source_dir: str, share: floa
     The per-route counts are checkpointed once to the shared folder; the total
     is one number read from them, and the report filters the stored counts.
     """
-    counts = airports.route_counts(_current(spark, source_dir)).checkpoint()
+    counts = airports.route_counts(_undistanced(spark, source_dir)).checkpoint()
     total = counts.agg(F.sum("flights")).first()[0] or 0
     return airports.heavy_routes(counts, total, share)
 
@@ -200,7 +205,7 @@ def distance_quantiles_by_type(spark: SparkSession, source_dir: str) -> DataFram
 
 def airport_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     keep = ("latitude_1", "longitude_1", "latitude_2", "longitude_2")
-    return airports.airport_positions(_current(spark, source_dir, keep=keep))
+    return airports.airport_positions(_undistanced(spark, source_dir, keep=keep))
 
 
 # Aircraft --------------------------------------------------------------------
@@ -263,27 +268,33 @@ def manifest_vs_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Flight network ----------------------------------------------------------------
 
+def _routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights per route, stored once: the graph jobs read them several times."""
+    from contrail.operators import network
+
+    return network.route_weights(_undistanced(spark, source_dir)).checkpoint()
+
+
 def airport_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of airports over routes between different airports, weighted by flights."""
     from contrail.operators import network
 
-    return network.pagerank(network.route_weights(_current(spark, source_dir)))
+    return network.pagerank(_routes(spark, source_dir))
 
 
 def airport_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected parts of the undirected flight network."""
     from contrail.operators import network
 
-    return network.connected_components(network.route_weights(_current(spark, source_dir)))
+    return network.connected_components(_routes(spark, source_dir))
 
 
 def airport_hop_distance(spark: SparkSession, source_dir: str, source: str | None = None) -> DataFrame:
     """Fewest flights from ``source`` (default: the busiest origin) to every reachable airport."""
     from contrail.operators import network
 
-    fact = _current(spark, source_dir)
-    edges = network.route_weights(fact)
-    source = source or network.busiest_origin(fact)
+    edges = _routes(spark, source_dir)
+    source = source or network.busiest_origin(edges)
     if source is None:
         return spark.createDataFrame([], "airport string, hops int")
     return network.hop_distance(edges, source)
@@ -306,7 +317,8 @@ def flight_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flight_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """An unusualness score for every current flight with readable times."""
+    """An unusualness score for every landed row of the current deliveries, complete or not."""
     from contrail.operators import models
 
-    return models.flight_anomaly_scores(_current(spark, source_dir, keep=("icao24", "firstseen", "lastseen")))
+    rows = _current(spark, source_dir, keep=("icao24", "firstseen", "lastseen"), complete_only=False)
+    return models.flight_anomaly_scores(rows)

@@ -69,9 +69,9 @@ def filter_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sql_over_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long-haul flights per month and type, as SQL over a view of the fact rows."""
+    """Long-haul flights per month and type and per month, as SQL over a view of the fact rows."""
     return analysis.sql_over_view(
-        spark, _fact(spark, source_dir), "airtraffic", analysis.COUNT_BY_MONTH_TYPE_SQL, category=C.LONG_HAUL
+        spark, _fact(spark, source_dir), "airtraffic", analysis.CATEGORY_LEVELS_SQL, category=C.LONG_HAUL
     )
 
 
@@ -170,6 +170,12 @@ COUNT_BY_MONTH_SQL = f"""
 SELECT count(callsign) AS total_flights, month FROM ({flights.FACT_ROWS_SQL}) f
 WHERE flight_category = 'long-haul' GROUP BY month
 """
+LONG_HAUL_LEVELS_SQL = f"""
+WITH f AS (SELECT * FROM ({flights.FACT_ROWS_SQL}) x WHERE flight_category = 'long-haul')
+SELECT month, typecode, false AS whole_month, count(callsign) AS flights FROM f GROUP BY month, typecode
+UNION ALL
+SELECT month, NULL, true, count(callsign) FROM f GROUP BY month
+"""
 FLIGHT_FRACTION_SQL = f"""
 SELECT month, typecode, flights, total_flights, flight_fraction FROM ({analysis.LONG_HAUL_TYPE_SHARE_SQL}) s
 """

@@ -12,8 +12,8 @@ checkpoint folder, so a stopped job restarts where it left off:
 * hourly departures keep per (origin, hour) counts in the state store and
   write each micro-batch's changed counts to a change log keyed by batch id,
   so a replayed batch overwrites its own entry instead of adding to it;
-* row de-duplication keeps the keys seen so far in the state store and emits
-  each distinct row once.
+* row de-duplication keeps no state: copies share their shard file's name, so
+  each micro-batch is compared with the stored rows of its own files only.
 
 No watermark is set: late rows must update the months and hours they belong
 to, however late they land.
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from contrail.functions.columns import LONG_HAUL, flight_fraction, utc_epoch_seconds, utc_hour_start
 from contrail.operators.flights import derive_fact
@@ -36,6 +36,9 @@ LANDED_SCHEMA = StructType(
 )
 # Columns that make two landed rows copies of each other.
 COPY_KEY = FLIGHT_SOURCE_COLUMNS + ("file_name",)
+_STORED_SCHEMA = StructType(
+    LANDED_SCHEMA.fields + [StructField("batch_id", LongType(), True), StructField("file_group", LongType(), True)]
+)
 
 
 def landed_flights(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -155,25 +158,46 @@ def hourly_departures(spark: SparkSession, changelog_path: str) -> DataFrame:
     return log.groupBy("origin", "window_start").agg(latest.alias("departures"))
 
 
+def _append_first_copies(path: str):
+    """Write a micro-batch's new rows to its own partition, which a replay replaces."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        group = F.xxhash64("file_name")
+        rows = batch.withColumn("stored", F.lit(False))
+        if batch_id > 0:
+            # One number per shard file of the micro-batch, to read no other partitions.
+            groups = [r[0] for r in batch.select(group).distinct().collect()]
+            table = batch.sparkSession.read.schema(_STORED_SCHEMA).parquet(path)
+            stored = table.where((F.col("batch_id") < batch_id) & F.col("file_group").isin(groups))
+            rows = rows.unionByName(stored.select(*batch.columns, F.lit(True).alias("stored")))
+        copies = rows.groupBy(*COPY_KEY).agg(F.min("ingested_at").alias("ingested_at"), F.max("stored").alias("stored"))
+        new = copies.where(~F.col("stored")).select(*batch.columns, group.alias("file_group"))
+        new.hint("rebalance", "file_group").write.mode("overwrite").partitionBy("file_group").parquet(
+            f"{path}/batch_id={batch_id}"
+        )
+
+    return write
+
+
 def start_dedup_stream(
     landed: DataFrame, table_path: str, checkpoint: str, continuous_seconds: int | None = None
 ) -> StreamingQuery:
     """Emit each distinct landed row once (copies: same source columns and file).
 
-    The first copy to land is emitted, so with deliveries landing in order of
-    ``ingested_at`` (one delivery per file, one file per micro-batch) the
-    emitted row carries the earliest delivery time of its copies.
+    A row carries the earliest delivery time of its copies in the micro-batch
+    that brought the first of them, so with deliveries landing in order of
+    ``ingested_at`` it is the earliest of all.  :func:`distinct_rows` reads the
+    table.
     """
-    distinct = landed.dropDuplicates(list(COPY_KEY))
-    writer = (
-        distinct.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_first_copies(table_path))
     return _trigger(writer, continuous_seconds).start()
 
 
+def distinct_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that the de-duplication stream has emitted so far."""
+    return spark.read.schema(_STORED_SCHEMA).parquet(table_path).select(*LANDED_SCHEMA.fieldNames())
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()

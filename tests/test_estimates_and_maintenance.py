@@ -117,11 +117,11 @@ def test_duration_model_halves_mean_baseline_error(spark, data_dir, scale):
     assert mae <= 0.5 * base
 
 
-def test_anomaly_scores_cover_every_timed_flight(spark, data_dir):
-    src = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_anomaly_scores_cover_every_current_row(spark, data_dir, scale):
+    src = f"{data_dir}/{scale}"
     scored = reports.flight_anomaly_scoring(spark, src)
-    timed = models.with_airborne_minutes(reports._current(spark, src, keep=("icao24", "firstseen", "lastseen")))
-    assert scored.count() == timed.count()
+    assert scored.count() == latest_delivery_rows(storage.flightlist(spark, src)).count()
     assert scored.where("score IS NULL OR score < 0").count() == 0
     worst = scored.orderBy(F.desc("score")).first()
     assert worst.score >= scored.agg(F.avg("score")).first()[0]

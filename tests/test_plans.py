@@ -49,6 +49,7 @@ def test_current_flights_prune_columns_and_broadcast_latest(spark, data_dir):
     plan = _plan(df)
     assert "LeftSemi" in plan and "BroadcastExchange" in plan
     assert "registration" not in plan and "altitude_1" not in plan
+    assert "ATAN2" not in plan
 
 
 def test_top_routes_keep_only_top_rows_before_month_shuffle(spark, data_dir):

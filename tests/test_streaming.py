@@ -103,9 +103,12 @@ def test_stream_jobs_match_batch(spark):
     # The row without a callsign is not a fact row; the re-sent ABC1 counts again.
     assert got == {("AAAA", hour(1, 3), 3), ("AAAA", hour(2, 5), 1), ("BBBB", hour(1, 4), 2)}
 
-    q = streams.start_dedup_stream(streams.landed_flights(spark, landing, 1), f"{folder}/dedup", f"{folder}/c4")
-    streams.run_until_caught_up(q)
-    out = spark.read.parquet(f"{folder}/dedup")
     key = [c for c in COLS if c != "ingested_at"]
-    _same(out, everything.groupBy(*key).agg(F.min("ingested_at").alias("ingested_at")))
-    assert out.count() == 5
+    for files in (1, 2, None):
+        table = f"{folder}/dedup-{files}"
+        for _ in range(2):  # the second run finds nothing new
+            q = streams.start_dedup_stream(streams.landed_flights(spark, landing, files), table, f"{table}-progress")
+            streams.run_until_caught_up(q)
+        out = streams.distinct_rows(spark, table)
+        _same(out, everything.groupBy(*key).agg(F.min("ingested_at").alias("ingested_at")))
+        assert out.count() == 5
