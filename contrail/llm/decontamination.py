@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.words import mix, shingle_hashes, text_blocks, word_hashes
+from contrail.llm.words import map_texts, mix, shingle_hashes, text_blocks, word_hashes
 from contrail.sources.storage import input_table
 
 SHINGLE_WORDS = 5
@@ -170,7 +170,7 @@ def _search(rows: DataFrame, items: pa.Table) -> DataFrame:
                         names=["id", "item_id", "similarity", "first_word", "last_word"],
                     )
 
-    return rows.mapInArrow(matches, "id long, item_id long, similarity double, first_word long, last_word long")
+    return map_texts(rows, matches, "id long, item_id long, similarity double, first_word long, last_word long")
 
 
 def contaminated(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.words import text_blocks, word_hashes
+from contrail.llm.words import map_texts, text_blocks, word_hashes
 from contrail.sources.storage import input_table
 
 # Phrases whose places are always counted, with their labels.
@@ -211,7 +211,8 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), *columns], names=_COLUMNS)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(
+    return map_texts(
+        rows,
         scan,
         "id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
         "score double, detections array<struct<first: int, end: int, label: string, priority: int>>",

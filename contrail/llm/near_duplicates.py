@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.components import component_labels
-from contrail.llm.words import mix, shingle_counts
+from contrail.llm.words import map_texts, mix, shingle_counts
 from contrail.operators.joins import bounded_broadcast
 from contrail.sources.storage import input_table
 
@@ -127,7 +127,7 @@ def _signatures(rows: DataFrame, weights) -> DataFrame:
                         names=["id", "content", "samples"],
                     )
 
-    return rows.mapInArrow(sign, "id long, content long, samples array<long>")
+    return map_texts(rows, sign, "id long, content long, samples array<long>")
 
 
 def _similarities(pairs: DataFrame, weights) -> DataFrame:
@@ -157,7 +157,7 @@ def _similarities(pairs: DataFrame, weights) -> DataFrame:
                     names=["a", "b", "similarity"],
                 )
 
-    return pairs.mapInArrow(compare, "a long, b long, similarity double")
+    return map_texts(pairs, compare, "a long, b long, similarity double")
 
 
 def _band_keys(samples: Column) -> Column:

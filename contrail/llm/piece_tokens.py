@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.words import _power_tables, text_blocks
+from contrail.llm.words import _power_tables, map_texts, text_blocks
 from contrail.sources.storage import input_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -316,7 +316,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     edits = "array<struct<first: int, end: int, ids: array<int>>>"
-    return rows.mapInArrow(run, f"id long, ids array<int>, score double, others array<struct<loss: double, edits: {edits}>>")
+    return map_texts(rows, run, f"id long, ids array<int>, score double, others array<struct<loss: double, edits: {edits}>>")
 
 
 def decode(tokens: DataFrame, model_file: str, ids_col: str = "ids") -> DataFrame:

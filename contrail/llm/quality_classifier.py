@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.words import text_blocks, word_hashes
+from contrail.llm.words import text_blocks, use_small_batches, word_hashes
 from contrail.operators.joins import bounded_broadcast
 from contrail.sources.storage import input_table
 
@@ -135,6 +135,8 @@ def judge(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_col
     weights, base = train(docs, labels)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
+    use_small_batches(docs.sparkSession)
+
     @F.arrow_udf("double")
     def log_odds(text: pa.Array) -> pa.Array:
         out = np.full(len(text), shared.value[-1])

@@ -8,12 +8,15 @@ not follow the batch size Spark chooses.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_BYTES = 1 << 19
+# Texts that Spark sends to a Python worker at once, at most.
+BATCH_ROWS = 1_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _FOLDED = np.zeros(256, np.uint8)
@@ -45,6 +48,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows to a Python worker at once, as texts can be long.
+
+    Spark has only a session setting for this; it stays lowered, since results
+    are computed when they are read.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``rows.mapInArrow`` in small batches."""
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts of a string column as ``(first row, bytes, offsets)``.
 
