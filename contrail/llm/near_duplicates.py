@@ -5,11 +5,13 @@ weighted sampling draws samples that two texts share with a probability equal
 to their weighted Jaccard similarity; bands of samples bring similar texts
 into common buckets, and each link is confirmed by the exact similarity.
 
-Buckets never emit all their pairs.  Equal word sequences are first merged;
-then each bucket compares its members with its most central one, the text
-whose buckets hold most texts, which is where the edits of a copied text
-meet.  Members that stay unlinked are compared with the next central ones, for as
-long as that finds links.
+Equal word sequences are first merged.  Then each bucket compares its members
+with its most central one, the text whose buckets hold most texts, which is
+where the edits of a copied text meet.  Texts of one class need no further
+comparison, so a large group of copies does not emit all its pairs.  All other
+pairs of a bucket follow: weights summed over groups of shingles bound their
+similarity from above, and the texts of those that can be similar are compared
+until every such pair is in one class or found different.
 """
 
 from __future__ import annotations
@@ -30,11 +32,17 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 12
 ROWS = 3
-# Texts of a bucket that unlinked members are compared with in each later round.
-CENTRES = 3
+# Each round compares a text with up to this many times more others than the one before.
+GROWTH = 64
+# Members of larger buckets meet in blocks of about this many texts.
+BLOCK_TEXTS = 128
 # Shingles are counted in this many slots.  A slot's share of the documents is
 # off by at most the shingles of an average document over SLOTS, at any corpus size.
 SLOTS = 1 << 18
+# Groups of shingles whose summed weights bound the similarity of two texts.
+GROUPS = 64
+# The sums are kept in 32 bits; the bound is eased by more than that can change it.
+ROUNDING = 1e-4
 
 _R_BITS, _C_BITS = 12, 16
 
@@ -104,7 +112,11 @@ def shingle_weights(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _signatures(rows: DataFrame, weights) -> DataFrame:
-    """``id, content, samples`` for each row of ``id, text``; both null for texts without words."""
+    """``id, content, samples, sums`` for each row of ``id, text``; all but the id null for texts without words.
+
+    ``sums`` has the weight of the text's shingles in each of ``GROUPS`` groups.
+    """
+    names = ["id", "content", "samples", "sums"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,22 +124,26 @@ def _signatures(rows: DataFrame, weights) -> DataFrame:
                 full, bare = np.flatnonzero(contents > 0), np.flatnonzero(contents == 0)
                 if len(bare):
                     ids_only = batch.column(0).take(pa.array(bare + first))
-                    nulls = [pa.nulls(len(bare), pa.int64()), pa.nulls(len(bare), pa.list_(pa.int64()))]
-                    yield pa.RecordBatch.from_arrays([ids_only, *nulls], names=["id", "content", "samples"])
+                    kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float32()))
+                    yield pa.RecordBatch.from_arrays([ids_only, *(pa.nulls(len(bare), k) for k in kinds)], names=names)
                 if len(full):
                     w = counts * weights.value[(ids & np.uint64(SLOTS - 1)).astype(np.int64)]
                     samples = weighted_samples(ids, w, np.append(begins[full], len(ids)))
                     lists = pa.FixedSizeListArray.from_arrays(pa.array(samples.view(np.int64).ravel()), samples.shape[1])
+                    text = np.repeat(np.arange(len(full)), np.diff(np.append(begins[full], len(ids))))
+                    group = (ids >> np.uint64(20)).astype(np.int64) % GROUPS
+                    sums = np.bincount(text * GROUPS + group, w, len(full) * GROUPS).astype(np.float32)
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(0).take(pa.array(full + first)),
                             pa.array(contents[full].view(np.int64)),
                             lists.cast(pa.list_(pa.int64())),
+                            pa.FixedSizeListArray.from_arrays(pa.array(sums), GROUPS).cast(pa.list_(pa.float32())),
                         ],
-                        names=["id", "content", "samples"],
+                        names=names,
                     )
 
-    return map_texts(rows, sign, "id long, content long, samples array<long>")
+    return map_texts(rows, sign, "id long, content long, samples array<long>, sums array<float>")
 
 
 def _similarities(pairs: DataFrame, weights) -> DataFrame:
@@ -167,6 +183,79 @@ def _band_keys(samples: Column) -> Column:
     )
 
 
+def _possible(pairs: DataFrame, sums: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``a, b`` whose summed weights allow the similarity."""
+
+    def total(pick) -> Column:
+        return F.aggregate(F.zip_with("sums_a", "sums_b", lambda x, y: pick(x, y)), F.lit(0.0), lambda t, x: t + x)
+
+    both = pairs.join(sums.toDF("a", "sums_a"), "a").join(sums.toDF("b", "sums_b"), "b")
+    return both.where(total(F.least) >= (similarity - ROUNDING) * total(F.greatest)).select("a", "b")
+
+
+def _possible_in_blocks(members: DataFrame, sums: DataFrame, similarity: float) -> DataFrame:
+    """``a, b`` of different labels that share one of the large buckets of ``members`` and can be similar.
+
+    A bucket is dealt into blocks, and each pair of blocks is one small group.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        node, label, block, low, high = (group.column(c).to_numpy() for c in ("node", "label", "block", "low", "high"))
+        weights = group.column("sums").combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+        one, two = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
+        found = [np.zeros((2, 0), np.int64)]
+        for i in one.tolist():
+            other = two[(label[two] != label[i]) & ((low[0] != high[0]) | (node[two] > node[i]))]
+            least = np.minimum(weights[other], weights[i]).sum(axis=1)
+            other = other[least >= (similarity - ROUNDING) * np.maximum(weights[other], weights[i]).sum(axis=1)]
+            found.append(np.stack([np.minimum(node[other], node[i]), np.maximum(node[other], node[i])]))
+        return pa.table(dict(zip("ab", np.concatenate(found, axis=1), strict=True)))
+
+    dealt = members.withColumn("blocks", F.ceil(F.col("size") / BLOCK_TEXTS)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.join(sums, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "label", "sums")
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _links(rows: DataFrame, members: DataFrame, sums: DataFrame, weights, similarity: float) -> DataFrame:
+    """Links ``a, b`` that connect all similar texts that share a bucket of ``members (bucket, node, size, weight)``."""
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        found = _similarities(_with_texts(rows, pairs), weights).where(F.col("similarity") >= similarity)
+        return found.select("a", "b").checkpoint()
+
+    def labelled(table: DataFrame, node: str, label: str) -> DataFrame:
+        return table.join(labels.toDF(node, label), node, "left").withColumn(label, F.coalesce(label, node))
+
+    by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
+    centres = members.withColumn("rank", F.row_number().over(by_weight)).where("rank = 1").select("bucket", F.col("node").alias("a"))
+    pairs = members.join(centres, "bucket").where("a != node").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+    tested = _possible(pairs.distinct(), sums, similarity).checkpoint()
+    links = similar(tested)
+    labels = component_labels(links).checkpoint()
+
+    members = labelled(members.select("bucket", "size", "node"), "node", "label").checkpoint()
+    small = members.where(F.col("size") <= BLOCK_TEXTS)
+    pairs = small.join(small.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b")), "bucket")
+    pairs = pairs.where("node < b AND label != label_b").select(F.col("node").alias("a"), "b").distinct()
+    large = _possible_in_blocks(members.where(F.col("size") > BLOCK_TEXTS), sums, similarity)
+    open_pairs = _possible(pairs, sums, similarity).union(large).distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
+    width = 1
+    while not open_pairs.isEmpty():
+        degree = open_pairs.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("degree"))
+        ends = open_pairs.union(open_pairs.select("b", "a")).join(degree, "a")
+        first = Window.partitionBy("b").orderBy(F.desc("degree"), "a")
+        ends = ends.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= width)
+        tested = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+        links = links.union(similar(tested))
+        labels = component_labels(links).checkpoint()
+        open_pairs = open_pairs.join(tested, ["a", "b"], "left_anti")
+        open_pairs = labelled(labelled(open_pairs, "a", "label_a"), "b", "label_b").where("label_a != label_b").select("a", "b").checkpoint()
+        width *= GROWTH
+    return links
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -186,31 +275,15 @@ def near_duplicate_classes(
     texts = (
         signed.where("id IS NOT NULL AND content IS NOT NULL")
         .groupBy("content")
-        .agg(F.min("id").alias("node"), F.any_value("samples").alias("samples"))
+        .agg(F.min("id").alias("node"), F.any_value(F.struct("samples", "sums")).alias("of"))
+        .select("content", "node", "of.*")
     )
     members = texts.select("node", F.explode(_band_keys(F.col("samples"))).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(shared, "bucket").checkpoint()
-    centrality = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    central = members.select("bucket", "node").join(centrality, "node").checkpoint()
-    waiting = central.select("bucket", "node")
-
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    width = 1
-    while True:
-        by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-        centres = central.withColumn("rank", F.row_number().over(by_weight)).where(F.col("rank") <= width)
-        pairs = waiting.join(centres.select("bucket", F.col("node").alias("a")), "bucket").where("a != node")
-        pairs = pairs.select("a", F.col("node").alias("b")).distinct().checkpoint()
-        found = _similarities(_with_texts(rows, pairs), weights).where(F.col("similarity") >= similarity)
-        found = found.select("a", "b").checkpoint()
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        linked = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        waiting = waiting.join(linked, "node", "left_anti").checkpoint()
-        central = central.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_anti").checkpoint()
-        width = CENTRES
+    centrality = members.groupBy("node").agg(F.sum("size").alias("weight")).checkpoint()
+    sums = texts.select("node", "sums").join(centrality, "node", "left_semi").checkpoint()
+    links = _links(rows, members.join(centrality, "node").checkpoint(), sums, weights, similarity)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     classes = (
