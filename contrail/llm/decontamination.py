@@ -9,7 +9,8 @@ and item decides.
 
 A window that shares no shingle with any item has similarity 0, so only
 windows laid over a shared shingle, aligned with its place in the item, are
-fingerprinted.
+fingerprinted.  A document shorter than an item is one window, which is compared
+with the item directly.
 """
 
 from __future__ import annotations
@@ -109,8 +110,12 @@ class ItemIndex:
         pairs = np.unique(np.concatenate(found))
         return pairs // len(self.lengths), pairs % len(self.lengths)
 
-    def windows(self, shingles: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(text, start, length)`` of the windows laid over shingles that an item has too."""
+    def windows(self, shingles: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows laid over shingles that an item has too.
+
+        First the columns ``text, start, length`` of windows as long as the item,
+        then ``text, item`` for texts that are shorter than the item.
+        """
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         hits = np.flatnonzero(self.known[at] == shingles)
         low = np.searchsorted(self.sorted, shingles[hits], "left")
@@ -123,7 +128,7 @@ class ItemIndex:
         start = np.clip(hit - (place - self.begins[item]), begins[text], begins[text + 1] - SHINGLE_WORDS + 1 - length)
         whole = length == self.lengths[item]
         found = np.unique(np.stack([text[whole], start[whole], length[whole]]), axis=1)
-        return found[0], found[1], found[2]
+        return found, np.unique(np.stack([text[~whole], item[~whole]]), axis=1)
 
     def similarity(self, window: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of a window's shingles and an item's."""
@@ -145,20 +150,25 @@ def _search(rows: DataFrame, items: pa.Table) -> DataFrame:
             for first, data, offsets in text_blocks(batch.column(1)):
                 words, begins = word_hashes(data, offsets)
                 shingles = shingle_hashes(words, begins, SHINGLE_WORDS)
-                text, start, length = own.windows(shingles, begins)
-                if not len(text):
-                    continue
-                inside = shingles[_ranges(start, length)]
-                prints = simhash(inside, own.weights(inside), np.concatenate([[0], np.cumsum(length)]))
+                (text, start, length), short = own.windows(shingles, begins)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
-                for window, item in zip(*own.near(prints, length), strict=True):
-                    at = start[window]
-                    score = own.similarity(shingles[at : at + length[window]], item)
-                    key = (int(text[window]), int(item))
-                    if score >= SIMILARITY and score > best.get(key, (0.0, 0))[0]:
-                        best[key] = (score, int(at - begins[key[0]]))
+                for t, item in short.T.tolist():
+                    window = shingles[begins[t] : begins[t + 1]]
+                    score = own.similarity(window[window > 0], item)
+                    if score >= SIMILARITY:
+                        best[t, item] = (score, 0)
+                if len(text):
+                    inside = shingles[_ranges(start, length)]
+                    prints = simhash(inside, own.weights(inside), np.concatenate([[0], np.cumsum(length)]))
+                    for window, item in zip(*own.near(prints, length), strict=True):
+                        at = start[window]
+                        score = own.similarity(shingles[at : at + length[window]], item)
+                        key = (int(text[window]), int(item))
+                        if score >= SIMILARITY and score > best.get(key, (0.0, 0))[0]:
+                            best[key] = (score, int(at - begins[key[0]]))
                 if best:
-                    last = [at + int(own.lengths[i]) + SHINGLE_WORDS - 2 for (_, i), (_, at) in best.items()]
+                    ends = [at + int(own.lengths[i]) + SHINGLE_WORDS - 1 for (_, i), (_, at) in best.items()]
+                    last = [min(end, int(begins[t + 1] - begins[t])) - 1 for end, (t, _) in zip(ends, best, strict=True)]
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(0).take(pa.array([first + t for t, _ in best])),
@@ -184,8 +194,8 @@ def contaminated(
     """``id, item_id, similarity, first_word, last_word`` for each document and item that it repeats.
 
     The words (counted from 0) are those of the most similar window, the first
-    one of several.  Null, empty and shorter texts match nothing, and neither
-    do items of fewer than five words.  Repeated rows each give their matches.
+    one of several; a document shorter than the item is compared as a whole.
+    Null and empty texts match nothing, and neither do items of fewer than five words.  Repeated rows each give their matches.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     items = benchmark.select(
