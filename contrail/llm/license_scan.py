@@ -1,8 +1,8 @@
 """License and copyright notices in documents, found by ordered signature rules.
 
 Rules are regular expressions over a text's words joined by single spaces.
-Each rule has a keyword, and runs only on texts that have it; most texts have
-none and are never joined.  Where detections overlap, one that lies within
+Each rule has keywords, one for each of its alternatives, and runs only on texts
+that have one of them; most texts have none and are never joined.  Where detections overlap, one that lies within
 another of the same or higher priority is suppressed, so "Apache License 2.0"
 is reported and the "Apache License" inside it is not.
 """
@@ -29,17 +29,18 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# License families: label, names as regular expressions over words, keyword, versions.
+# License families: label, names as regular expressions over words, keywords, versions.
+# Every text that an expression matches has one of its keywords as a whole word.
 FAMILIES = (
     ("apache", r"apache(?: software)?", "apache", ("1.0", "1.1", "2.0")),
-    ("agpl", r"(?:gnu )?(?:affero general public|agpl)", "affero", ("1.0", "3.0")),
+    ("agpl", r"(?:gnu )?(?:affero general public|agpl)", "affero agpl", ("1.0", "3.0")),
     ("agpl", r"agpl", "agpl", ("1.0", "3.0")),
     ("lgpl", r"(?:gnu )?(?:lesser|library) general public", "general", ("2.0", "2.1", "3.0")),
     ("lgpl", r"lgpl", "lgpl", ("2.0", "2.1", "3.0")),
     ("gpl", r"(?:gnu )?general public", "general", ("1.0", "2.0", "3.0")),
     ("gpl", r"(?:gnu )?gpl", "gpl", ("1.0", "2.0", "3.0")),
     ("gfdl", r"(?:gnu )?free documentation", "documentation", ("1.1", "1.2", "1.3")),
-    ("mpl", r"(?:mozilla public|mpl)", "mozilla", ("1.0", "1.1", "2.0")),
+    ("mpl", r"(?:mozilla public|mpl)", "mozilla mpl", ("1.0", "1.1", "2.0")),
     ("mpl", r"mpl", "mpl", ("1.0", "1.1", "2.0")),
     ("epl", r"eclipse public", "eclipse", ("1.0", "2.0")),
     ("cddl", r"common development and distribution", "distribution", ("1.0", "1.1")),
@@ -54,8 +55,8 @@ FAMILIES = (
     ("php", r"php", "php", ("3.0", "3.01")),
     ("zpl", r"zope public", "zope", ("1.1", "2.0", "2.1")),
     ("ofl", r"(?:sil )?open font", "font", ("1.0", "1.1")),
-    ("mit", r"(?:mit|expat|x11)", "mit", ()),
-    ("bsd-2-clause", r"(?:simplified bsd|freebsd|bsd 2 clause)", "bsd", ()),
+    ("mit", r"(?:mit|expat|x11)", "mit expat x11", ()),
+    ("bsd-2-clause", r"(?:simplified bsd|freebsd|bsd 2 clause)", "bsd freebsd", ()),
     ("bsd-3-clause", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)", "bsd", ()),
     ("bsd", r"bsd", "bsd", ()),
     ("isc", r"isc", "isc", ()),
@@ -73,22 +74,22 @@ CC_TERMS = (
 )
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
-# Notices that name no license family: label, expression, keyword.
+# Notices that name no license family: label, expression, keywords.
 NOTICES = (
     ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", "granted"),
     ("isc", r"permission to use copy modify and or distribute this software for any purpose", "permission"),
     ("bsd", r"redistribution and use in source and binary forms with or without modification", "redistribution"),
     ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered"),
-    ("cc0", r"(?:cc0|creative commons zero)(?: 1 0)?", "cc0"),
+    ("cc0", r"(?:cc0|creative commons zero)(?: 1 0)?", "cc0 commons"),
     ("cc0", r"no rights reserved", "reserved"),
     ("public-domain", r"(?:in|into|to) the public domain", "domain"),
     ("reserved", r"(?:some|all) rights (?:are )?reserved", "reserved"),
-    ("reserved", r"(?:tous droits réservés|alle rechte vorbehalten|todos los derechos reservados)", "réservés"),
+    ("reserved", r"(?:tous droits réservés|alle rechte vorbehalten|todos los derechos reservados)", "réservés vorbehalten reservados"),
     ("reserved", r"alle rechte vorbehalten", "vorbehalten"),
     ("reserved", r"todos los derechos reservados", "reservados"),
     ("copyright", r"copyright (?:c )?(?:19|20)\d\d", "copyright"),
     ("proprietary", r"proprietary and confidential", "proprietary"),
-    ("proprietary", r"may not be (?:copied|reproduced|distributed)", "reproduced"),
+    ("proprietary", r"may not be (?:copied|reproduced|distributed)", "copied reproduced distributed"),
 )
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -101,12 +102,12 @@ class Rule(NamedTuple):
 
     label: str
     pattern: re.Pattern[bytes]
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     priority: int
 
 
-def _rule(label: str, expression: str, keyword: str, priority: int) -> Rule:
-    return Rule(label, re.compile(b" (?:" + expression.encode() + b")(?= )"), keyword.encode(), priority)
+def _rule(label: str, expression: str, keywords: str, priority: int) -> Rule:
+    return Rule(label, re.compile(b" (?:" + expression.encode() + b")(?= )"), tuple(keywords.encode().split()), priority)
 
 
 @cache
@@ -170,7 +171,8 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         phrases = [(_hashes(p.encode()), label) for p, label in PHRASES.items()]
         by_keyword: dict[int, list[int]] = {}
         for i, rule in enumerate(rules()):
-            by_keyword.setdefault(int(_hashes(rule.keyword)[0]), []).append(i)
+            for keyword in rule.keywords:
+                by_keyword.setdefault(int(_hashes(keyword)[0]), []).append(i)
         keywords = np.array(sorted(by_keyword), np.uint64)
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(1)):
@@ -194,7 +196,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 for t in range(n):
                     base, found = places.get(t, []), []
                     if t in present:
-                        chosen = [rules()[i] for i in sorted(i for word in present[t] for i in by_keyword[word])]
+                        chosen = [rules()[i] for i in sorted({i for word in present[t] for i in by_keyword[word]})]
                         text = data[offsets[t] : offsets[t + 1]].tobytes().lower()
                         found = detections(_WORD.findall(text), chosen)
                     at, own = [a for a, _ in base], {label for _, label in base}
