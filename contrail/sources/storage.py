@@ -139,3 +139,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/contrail-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back.
+
+    Later steps then start from the files, also after an executor is lost.
+    """
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
