@@ -62,6 +62,16 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Great-circle distance in km between two positions in degrees, as a double."""
+    phi1, lam1, phi2, lam2 = (F.radians(c) for c in (lat1, lon1, lat2, lon2))
+    h = F.pow(F.sin((phi2 - phi1) / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(
+        F.sin((lam2 - lam1) / 2), 2
+    )
+    h = F.least(h, F.lit(1.0))
+    return F.lit(radius_km) * 2 * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
+
+
 def great_circle_km(
     lat1: Column | str,
     lon1: Column | str,
@@ -81,12 +91,7 @@ def great_circle_km(
     finite = pts[0].isNotNull()
     for p in pts:
         finite = finite & is_finite(p)
-    phi1, lam1, phi2, lam2 = (F.radians(p.cast("double")) for p in pts)
-    h = F.pow(F.sin((phi2 - phi1) / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(
-        F.sin((lam2 - lam1) / 2), 2
-    )
-    h = F.least(h, F.lit(1.0))
-    dist = F.lit(radius_km) * 2 * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
+    dist = haversine_km(*(p.cast("double") for p in pts), radius_km)
     return F.when(finite, dist.cast("float"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 # The first <pre> element whose style attribute is exactly
 # "white-space: pre-wrap;" (other attributes allowed), and its text.
@@ -51,5 +51,10 @@ def parse_manifest(text: Column | str) -> Column:
     pages without a valid manifest yield no files.
     """
     text = F.col(text) if isinstance(text, str) else text
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(MANIFEST_SCHEMA), {"mode": "PERMISSIVE"})
-    return F.when(F.size(listed) == 1, F.get(listed, 0))
+    # An object of our own after the text shows whether the text ended where it should.
+    marked = F.concat(F.lit("["), text, F.lit(', {"last": true}]'))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(marked, ArrayType(StructType(MANIFEST_SCHEMA.fields + [StructField("last", BooleanType(), True)])), strict)
+    manifest = F.get(listed, 0)
+    whole = (F.size(listed) == 2) & F.get(listed, 1)["last"] & manifest.isNotNull()
+    return F.when(whole, F.struct(*(manifest[name].alias(name) for name in MANIFEST_SCHEMA.fieldNames())))

@@ -40,6 +40,26 @@ def aircraft_utilization_monthly(raw: DataFrame) -> DataFrame:
     )
 
 
+def monthly_fleet_utilization_by_type(raw: DataFrame) -> DataFrame:
+    """Airborne hours per type code and UTC month of first-seen, in all and per active aircraft.
+
+    An aircraft seen with two type codes counts under both; rows without one
+    form a group of their own.
+    """
+    first, last = utc_epoch_seconds("firstseen"), utc_epoch_seconds("lastseen")
+    timed = raw.select("icao24", "typecode", first.alias("t0"), last.alias("t1")).where("t0 IS NOT NULL AND t1 IS NOT NULL")
+    per_aircraft = timed.groupBy(F.trunc(utc_date_of("t0"), "month").alias("month"), "typecode", "icao24").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum(F.col("t1") - F.col("t0")).alias("seconds")
+    )
+    hours = F.sum("seconds") / 3600
+    return per_aircraft.groupBy("month", "typecode").agg(
+        F.count(F.lit(1)).alias("active_aircraft"),
+        F.sum("flights").alias("flights"),
+        hours.alias("airborne_hours"),
+        (hours / F.count(F.lit(1))).alias("hours_per_aircraft"),
+    )
+
+
 def aircraft_rotations(raw: DataFrame) -> DataFrame:
     """Each distinct leg of an aircraft linked to the leg before it.
 
@@ -165,6 +185,13 @@ SELECT icao24, CAST(date_trunc('month', t0) AS DATE) AS month, count(*) AS fligh
   CAST(count(DISTINCT CAST(t0 AS DATE)) AS INTEGER) AS active_days
 FROM r WHERE t0 IS NOT NULL AND t1 IS NOT NULL GROUP BY ALL
 """
+MONTHLY_FLEET_UTILIZATION_BY_TYPE_SQL = f"""
+WITH r AS (SELECT *, TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z') AS t0, TRY_STRPTIME(lastseen, '%Y-%m-%d %H:%M:%S%z') AS t1
+           FROM ({LATEST_DELIVERY_ROWS_SQL}) latest)
+SELECT CAST(date_trunc('month', t0) AS DATE) AS month, typecode, count(DISTINCT icao24) AS active_aircraft, count(*) AS flights,
+  sum(epoch(t1) - epoch(t0)) / 3600 AS airborne_hours, sum(epoch(t1) - epoch(t0)) / 3600 / count(DISTINCT icao24) AS hours_per_aircraft
+FROM r WHERE t0 IS NOT NULL AND t1 IS NOT NULL GROUP BY ALL
+"""
 AIRCRAFT_ROTATIONS_SQL = f"""
 WITH l AS (
   SELECT DISTINCT icao24, TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z') AS firstseen, TRY_STRPTIME(lastseen, '%Y-%m-%d %H:%M:%S%z') AS lastseen,

@@ -232,6 +232,42 @@ def airline_monthly_trend(fact: DataFrame) -> DataFrame:
     return out.withColumn("change", F.col("flights") - F.col("prev_flights"))
 
 
+def airline_slump_recovery(fact: DataFrame) -> DataFrame:
+    """Each airline's deepest fall in monthly flights below an earlier peak, and its recovery.
+
+    A series has every month in which any airline flew, from the airline's own
+    first month on; the earliest month wins a tie.  ``recovered_month`` is the
+    first month after the trough with at least the peak's flights.  An airline
+    that never fell has a drop of 0 and NULLs.  Windows and lists hold one entry
+    per month.
+    """
+    counts = _airline_rows(fact).groupBy("callsign_airline", "month").agg(F.count(F.lit(1)).alias("flights")).checkpoint()
+    months = counts.select("month").distinct()
+    last = months.agg(F.max("month").alias("last")).head()["last"]
+    every = F.explode(F.sequence(F.min("month"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")))
+    series = counts.groupBy("callsign_airline").agg(every.alias("month")).join(F.broadcast(months), "month", "left_semi")
+    series = series.join(counts, ["callsign_airline", "month"], "left").fillna(0, ["flights"])
+
+    earlier = Window.partitionBy("callsign_airline").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    best = F.max(F.struct(F.col("flights"), (-F.unix_date("month")).alias("before"))).over(earlier)
+    fallen = series.withColumn("peak", best).withColumn("drop", 1 - F.col("flights") / F.col("peak.flights"))
+    trough = F.max(F.when(F.col("drop") > 0, F.struct("drop", (-F.unix_date("month")).alias("before"), "flights", "peak")))
+    found = fallen.groupBy("callsign_airline").agg(
+        trough.alias("trough"), F.collect_list(F.struct("month", "flights")).alias("series")
+    )
+    trough_month = F.date_from_unix_date(-F.col("trough.before"))
+    regained = F.filter("series", lambda m: (m["month"] > trough_month) & (m["flights"] >= F.col("trough.peak.flights")))
+    return found.select(
+        "callsign_airline",
+        F.date_from_unix_date(-F.col("trough.peak.before")).alias("peak_month"),
+        F.col("trough.peak.flights").alias("peak_flights"),
+        trough_month.alias("trough_month"),
+        F.col("trough.flights").alias("trough_flights"),
+        F.coalesce("trough.drop", F.lit(0.0)).alias("drop"),
+        F.array_min(F.transform(regained, lambda m: m["month"])).alias("recovered_month"),
+    )
+
+
 def _cur(keep: tuple[str, ...] = ()) -> str:
     return fact_rows_sql(f"({LATEST_DELIVERY_ROWS_SQL}) latest", keep)
 
@@ -328,3 +364,21 @@ SELECT callsign_airline, month, flights, CAST(prev_flights AS BIGINT) AS prev_fl
   CAST(flights - prev_flights AS BIGINT) AS change
 FROM p
 """
+AIRLINE_SLUMP_RECOVERY_SQL = f"""
+WITH cur AS ({_cur()}),
+g AS (SELECT callsign_airline, month, count(*) AS n FROM cur WHERE month IS NOT NULL AND callsign_airline <> '' GROUP BY ALL),
+s AS (SELECT a.callsign_airline, m.month, coalesce(g.n, 0) AS flights
+      FROM (SELECT callsign_airline, min(month) AS first FROM g GROUP BY 1) a
+      JOIN (SELECT DISTINCT month FROM g) m ON m.month >= a.first
+      LEFT JOIN g ON g.callsign_airline = a.callsign_airline AND g.month = m.month),
+p AS (SELECT t.callsign_airline, t.month, t.flights, e.month AS peak_month, e.flights AS peak_flights
+      FROM s t JOIN s e ON e.callsign_airline = t.callsign_airline AND e.month < t.month
+      QUALIFY row_number() OVER (PARTITION BY t.callsign_airline, t.month ORDER BY e.flights DESC, e.month) = 1),
+d AS (SELECT *, 1 - flights / peak_flights AS fall FROM p WHERE flights < peak_flights
+      QUALIFY row_number() OVER (PARTITION BY callsign_airline ORDER BY 1 - flights / peak_flights DESC, month) = 1)
+SELECT a.callsign_airline, d.peak_month, d.peak_flights, d.month AS trough_month, d.flights AS trough_flights,
+  CAST(coalesce(d.fall, 0) AS DOUBLE) AS drop,
+  (SELECT min(s.month) FROM s WHERE s.callsign_airline = a.callsign_airline AND s.month > d.month
+     AND s.flights >= d.peak_flights) AS recovered_month
+FROM (SELECT DISTINCT callsign_airline FROM g) a LEFT JOIN d USING (callsign_airline)
+"""

@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import aircraft, airlines, airports, analysis, dimensions, manifests, quality, traffic
+from contrail.operators import (
+    aircraft,
+    airlines,
+    airports,
+    airspace,
+    analysis,
+    dimensions,
+    fleets,
+    forecast,
+    history,
+    manifests,
+    names,
+    quality,
+    traffic,
+)
 from contrail.operators.flights import current_flights, latest_delivery_rows
 from contrail.sources import storage
 
@@ -322,3 +336,59 @@ def flight_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
     rows = _current(spark, source_dir, keep=("icao24", "firstseen", "lastseen"), complete_only=False)
     return models.flight_anomaly_scores(rows)
+
+
+# Reference lists over time -----------------------------------------------------
+
+def flights_enriched_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current flights with their airline and type as the reference lists stood on the day flown."""
+    return history.flights_enriched_as_of(
+        _current(spark, source_dir),
+        storage.airline_line_versions(spark, source_dir),
+        storage.type_designator_versions(spark, source_dir),
+    )
+
+
+def airline_dim_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.airline_dim_history(storage.airline_line_versions(spark, source_dir))
+
+
+def airline_name_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return names.airline_name_matches(storage.airline_line_versions(spark, source_dir))
+
+
+# Airspace, fleets and forecasts --------------------------------------------------
+
+def airborne_peak_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return airspace.airborne_peak_daily(_latest_raw(spark, source_dir))
+
+
+def missing_airports_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rows that lack an airport, filled from the estimated airport positions."""
+    return airspace.missing_airports_fill(_latest_raw(spark, source_dir), airport_positions(spark, source_dir))
+
+
+def airline_slump_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return airlines.airline_slump_recovery(_undistanced(spark, source_dir))
+
+
+def monthly_fleet_utilization_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aircraft.monthly_fleet_utilization_by_type(_latest_raw(spark, source_dir))
+
+
+def daily_departures_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.daily_departures_forecast(_undistanced(spark, source_dir))
+
+
+def fleet_size_any_period(
+    spark: SparkSession, source_dir: str, periods: DataFrame | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Store a fleet summary per airline and day, then answer ``periods`` from them alone.
+
+    ``periods`` (period_start, period_end) are every calendar quarter and year by default.
+    """
+    path = f"{warehouse or storage.fresh_location(spark, 'warehouse')}/fleet_summaries"
+    flights = _undistanced(spark, source_dir, ("icao24",))
+    storage.sink_append_partitioned(fleets.daily_fleet_summaries(flights), path, "month")
+    summaries = storage.scan_table(spark, path)
+    return fleets.fleet_size(summaries, periods if periods is not None else fleets.calendar_periods(summaries))

@@ -34,6 +34,16 @@ def type_designators(spark: SparkSession, source_dir: str) -> DataFrame:
     return input_table(spark, source_dir, "type_designators")
 
 
+def airline_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every release of the airline reference list, with the day it took effect."""
+    return input_table(spark, source_dir, "airline_line_versions")
+
+
+def type_designator_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every release of the aircraft-type reference list, with the day it took effect."""
+    return input_table(spark, source_dir, "type_designator_versions")
+
+
 def record_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return input_table(spark, source_dir, "record_pages")
 
@@ -114,6 +124,16 @@ def overwrite_partitions(
     )
 
 
+def append_named_table(df: DataFrame, name: str, column: str = "month", fmt: str = "parquet") -> None:
+    """Append ``df`` to the catalog table ``name``, partitioned on ``column``; create it if there is none."""
+    df.hint("rebalance", column).write.mode("append").format(fmt).partitionBy(column).saveAsTable(name)
+
+
+def replace_named_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Make ``df`` the whole content of the catalog table ``name``."""
+    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+
+
 def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable) -> None:
     """Leave the partitions of a Parquet table with these values without rows."""
     schema = spark.read.parquet(path).drop(column).schema

@@ -13,7 +13,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-FLIGHT_TABLES = ("flightlist", "airline_lines", "type_designators", "record_pages")
+FLIGHT_TABLES = (
+    "flightlist", "airline_lines", "type_designators", "record_pages", "airline_line_versions", "type_designator_versions"
+)
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,18 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.operators import aircraft, airlines, airports, dimensions, manifests, quality, traffic
+from contrail.operators import (
+    aircraft,
+    airlines,
+    airports,
+    airspace,
+    dimensions,
+    history,
+    manifests,
+    names,
+    quality,
+    traffic,
+)
 from contrail.operators.flights import CURRENT_FLIGHTS_SQL, FACT_ROWS_SQL
 from contrail.plans import loads, maintenance, reports
 from row_comparison import assert_rows_match
@@ -54,6 +65,13 @@ CASES = [
     ("implied_speed_outliers", reports.implied_speed_outliers, aircraft.IMPLIED_SPEED_OUTLIERS_SQL),
     ("registration_conflicts", reports.registration_conflicts, aircraft.REGISTRATION_CONFLICTS_SQL),
     ("typecode_fill_from_aircraft", reports.typecode_fill_from_aircraft, aircraft.TYPECODE_FILL_FROM_AIRCRAFT_SQL),
+    ("monthly_fleet_utilization_by_type", reports.monthly_fleet_utilization_by_type, aircraft.MONTHLY_FLEET_UTILIZATION_BY_TYPE_SQL),
+    ("flights_enriched_as_of", reports.flights_enriched_as_of, history.FLIGHTS_ENRICHED_AS_OF_SQL),
+    ("airline_dim_history", reports.airline_dim_history, history.AIRLINE_DIM_HISTORY_SQL),
+    ("airline_name_matches", reports.airline_name_matches, names.AIRLINE_NAME_MATCHES_SQL),
+    ("airborne_peak_daily", reports.airborne_peak_daily, airspace.AIRBORNE_PEAK_DAILY_SQL),
+    ("missing_airports_fill", reports.missing_airports_fill, airspace.MISSING_AIRPORTS_FILL_SQL),
+    ("airline_slump_recovery", reports.airline_slump_recovery, airlines.AIRLINE_SLUMP_RECOVERY_SQL),
     ("exact_duplicate_rows", reports.exact_duplicate_rows, quality.EXACT_DUPLICATE_ROWS_SQL),
     ("redelivery_diff", reports.redelivery_diff, quality.REDELIVERY_DIFF_SQL),
     ("late_rows_report", reports.late_rows_report, quality.LATE_ROWS_REPORT_SQL),
@@ -71,7 +89,7 @@ FLOATS = (
     "share", "fraction", "flight_fraction", "change_ratio", "yoy_ratio", "total_km", "avg_7d", "mean_daily",
     "avg_per_day", "avg_minutes", "min_minutes", "max_minutes", "min_km", "avg_km", "max_km", "spread_km",
     "latitude", "longitude", "airborne_hours", "ground_minutes", "median_minutes", "speed_kmh", "lag_hours",
-    "distance",
+    "distance", "hours_per_aircraft", "similarity", "origin_km", "destination_km", "drop",
 )
 
 
