@@ -8,10 +8,13 @@ into common buckets, and each link is confirmed by the exact similarity.
 Equal word sequences are first merged.  Then each bucket compares its members
 with its most central one, the text whose buckets hold most texts, which is
 where the edits of a copied text meet.  Texts of one class need no further
-comparison, so a large group of copies does not emit all its pairs.  All other
-pairs of a bucket follow: weights summed over groups of shingles bound their
-similarity from above, and the texts of those that can be similar are compared
-until every such pair is in one class or found different.
+comparison, so a large group of copies does not emit all its pairs.
+
+The other members of a bucket are compared where they lie: weights summed over
+groups of shingles bound the similarity of two texts from above, a bucket is
+dealt into blocks of bounded size, and only pairs that can be similar leave
+their block.  Their texts are compared until every such pair is in one class or
+found different.
 """
 
 from __future__ import annotations
@@ -26,21 +29,22 @@ from pyspark.sql import functions as F
 from contrail.llm.components import component_labels
 from contrail.llm.words import map_texts, mix, shingle_counts
 from contrail.operators.joins import bounded_broadcast
-from contrail.sources.storage import input_table
+from contrail.sources.storage import input_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 12
-ROWS = 3
+ROWS = 4
 # Each round compares a text with up to this many times more others than the one before.
 GROWTH = 64
-# Members of larger buckets meet in blocks of about this many texts.
-BLOCK_TEXTS = 128
+# Members of larger buckets are compared in blocks of about BLOCK_TEXTS, those of smaller ones by a join.
+JOINED_TEXTS = 16
+BLOCK_TEXTS = 256
 # Shingles are counted in this many slots.  A slot's share of the documents is
 # off by at most the shingles of an average document over SLOTS, at any corpus size.
 SLOTS = 1 << 18
 # Groups of shingles whose summed weights bound the similarity of two texts.
-GROUPS = 64
+GROUPS = 256
 # The sums are kept in 32 bits; the bound is eased by more than that can change it.
 ROUNDING = 1e-4
 
@@ -112,11 +116,8 @@ def shingle_weights(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _signatures(rows: DataFrame, weights) -> DataFrame:
-    """``id, content, samples, sums`` for each row of ``id, text``; all but the id null for texts without words.
-
-    ``sums`` has the weight of the text's shingles in each of ``GROUPS`` groups.
-    """
-    names = ["id", "content", "samples", "sums"]
+    """``id, content, samples`` for each row of ``id, text``; all but the id null for texts without words."""
+    names = ["id", "content", "samples"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,26 +125,22 @@ def _signatures(rows: DataFrame, weights) -> DataFrame:
                 full, bare = np.flatnonzero(contents > 0), np.flatnonzero(contents == 0)
                 if len(bare):
                     ids_only = batch.column(0).take(pa.array(bare + first))
-                    kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float32()))
+                    kinds = (pa.int64(), pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([ids_only, *(pa.nulls(len(bare), k) for k in kinds)], names=names)
                 if len(full):
                     w = counts * weights.value[(ids & np.uint64(SLOTS - 1)).astype(np.int64)]
                     samples = weighted_samples(ids, w, np.append(begins[full], len(ids)))
                     lists = pa.FixedSizeListArray.from_arrays(pa.array(samples.view(np.int64).ravel()), samples.shape[1])
-                    text = np.repeat(np.arange(len(full)), np.diff(np.append(begins[full], len(ids))))
-                    group = (ids >> np.uint64(20)).astype(np.int64) % GROUPS
-                    sums = np.bincount(text * GROUPS + group, w, len(full) * GROUPS).astype(np.float32)
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(0).take(pa.array(full + first)),
                             pa.array(contents[full].view(np.int64)),
                             lists.cast(pa.list_(pa.int64())),
-                            pa.FixedSizeListArray.from_arrays(pa.array(sums), GROUPS).cast(pa.list_(pa.float32())),
                         ],
                         names=names,
                     )
 
-    return map_texts(rows, sign, "id long, content long, samples array<long>, sums array<float>")
+    return map_texts(rows, sign, "id long, content long, samples array<long>")
 
 
 def _similarities(pairs: DataFrame, weights) -> DataFrame:
@@ -201,7 +198,8 @@ def _possible_in_blocks(members: DataFrame, sums: DataFrame, similarity: float)
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        node, label, block, low, high = (group.column(c).to_numpy() for c in ("node", "label", "block", "low", "high"))
+        node, label, block, low, high, bucket = (group.column(c).to_numpy() for c in ("node", "label", "block", "low", "high", "bucket"))
+        buckets = group.column("buckets").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         weights = group.column("sums").combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
         one, two = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
         found = [np.zeros((2, 0), np.int64)]
@@ -209,37 +207,46 @@ def _possible_in_blocks(members: DataFrame, sums: DataFrame, similarity: float)
             other = two[(label[two] != label[i]) & ((low[0] != high[0]) | (node[two] > node[i]))]
             least = np.minimum(weights[other], weights[i]).sum(axis=1)
             other = other[least >= (similarity - ROUNDING) * np.maximum(weights[other], weights[i]).sum(axis=1)]
+            # Each pair leaves the first bucket that both texts are in.
+            shared = buckets[other] == buckets[i]
+            other = other[buckets[i][shared.argmax(axis=1)] == bucket[0]]
             found.append(np.stack([np.minimum(node[other], node[i]), np.maximum(node[other], node[i])]))
         return pa.table(dict(zip("ab", np.concatenate(found, axis=1), strict=True)))
 
     dealt = members.withColumn("blocks", F.ceil(F.col("size") / BLOCK_TEXTS)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.join(sums, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "label", "sums")
+    dealt = dealt.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "label", "sums", "buckets")
     return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def _links(rows: DataFrame, members: DataFrame, sums: DataFrame, weights, similarity: float) -> DataFrame:
-    """Links ``a, b`` that connect all similar texts that share a bucket of ``members (bucket, node, size, weight)``."""
+def _links(texts: DataFrame, members: DataFrame, weights, similarity: float) -> DataFrame:
+    """Links ``a, b`` that connect all similar texts that share a bucket of ``members (bucket, buckets, size, node, weight)``.
+
+    ``texts`` has the ``text`` and the ``sums`` of each of these nodes.
+    """
+    sums = texts.select("node", "sums")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        found = _similarities(_with_texts(rows, pairs), weights).where(F.col("similarity") >= similarity)
+        found = _similarities(_with_texts(texts, pairs), weights).where(F.col("similarity") >= similarity)
         return found.select("a", "b").checkpoint()
 
     def labelled(table: DataFrame, node: str, label: str) -> DataFrame:
         return table.join(labels.toDF(node, label), node, "left").withColumn(label, F.coalesce(label, node))
 
-    by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-    centres = members.withColumn("rank", F.row_number().over(by_weight)).where("rank = 1").select("bucket", F.col("node").alias("a"))
-    pairs = members.join(centres, "bucket").where("a != node").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-    tested = _possible(pairs.distinct(), sums, similarity).checkpoint()
+    centre = F.max(F.struct("weight", "node"))["node"]
+    pairs = members.join(members.groupBy("bucket").agg(centre.alias("a")), "bucket").where("a != node")
+    pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    tested = _possible(pairs, sums, similarity).checkpoint()
     links = similar(tested)
     labels = component_labels(links).checkpoint()
 
-    members = labelled(members.select("bucket", "size", "node"), "node", "label").checkpoint()
-    small = members.where(F.col("size") <= BLOCK_TEXTS)
+    members = labelled(members.select("bucket", "size", "node", "buckets"), "node", "label").checkpoint()
+    mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    members = members.join(mixed.select("bucket"), "bucket").checkpoint()
+    small = members.where(F.col("size") <= JOINED_TEXTS)
     pairs = small.join(small.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b")), "bucket")
     pairs = pairs.where("node < b AND label != label_b").select(F.col("node").alias("a"), "b").distinct()
-    large = _possible_in_blocks(members.where(F.col("size") > BLOCK_TEXTS), sums, similarity)
+    large = _possible_in_blocks(members.where(F.col("size") > JOINED_TEXTS), sums, similarity)
     open_pairs = _possible(pairs, sums, similarity).union(large).distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
     width = 1
     while not open_pairs.isEmpty():
@@ -265,35 +272,38 @@ def near_duplicate_classes(
     confirmed links of the row's text to other texts.  Texts with equal words
     are always in one class.  A null, empty or wordless text, and a row with a
     null id, is alone: its class is its own id.  A text of fewer than five
-    words is similar only to texts with the same words.
+    words is similar only to texts with the same words.  Rows that share an id
+    are judged by their own texts.
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(rows, "text"))
     signed = _signatures(rows, weights).checkpoint()
-    texts = (
+    distinct = (
         signed.where("id IS NOT NULL AND content IS NOT NULL")
-        .groupBy("content")
-        .agg(F.min("id").alias("node"), F.any_value(F.struct("samples", "sums")).alias("of"))
-        .select("content", "node", "of.*")
+        .groupBy(F.col("content").alias("node"))
+        .agg(F.min("id").alias("id"), F.any_value("samples").alias("samples"))
     )
-    members = texts.select("node", F.explode(_band_keys(F.col("samples"))).alias("bucket"))
+    members = distinct.select("node", _band_keys(F.col("samples")).alias("buckets")).withColumn("bucket", F.explode("buckets"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(shared, "bucket").checkpoint()
     centrality = members.groupBy("node").agg(F.sum("size").alias("weight")).checkpoint()
-    sums = texts.select("node", "sums").join(centrality, "node", "left_semi").checkpoint()
-    links = _links(rows, members.join(centrality, "node").checkpoint(), sums, weights, similarity)
+    met = distinct.join(centrality, "node", "left_semi").select("node", "id").checkpoint()
+    links = _links(_texts_of(rows, met, weights), members.join(centrality, "node").checkpoint(), weights, similarity)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    linked = component_labels(links).join(degree, "node").join(met, "node").checkpoint()
+    heads = linked.groupBy("label").agg(F.min("id").alias("class_id"))
     classes = (
-        texts.select("content", "node")
-        .join(component_labels(links).join(degree, "node"), "node", "left")
-        .select("content", F.coalesce("label", "node").alias("class_id"), "links")
+        distinct.select("node", "id")
+        .join(linked.join(heads, "label").select("node", "class_id", "links"), "node", "left")
+        .select("node", F.coalesce("class_id", "id").alias("class_id"), "links")
     )
+    known = F.when(F.col("id").isNotNull(), F.col("content"))
     return (
-        signed.select("id", "content")
-        .join(classes, "content", "left")
+        signed.select("id", known.alias("node"))
+        .join(classes, "node", "left")
         .select("id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     )
 
@@ -303,12 +313,32 @@ def documents_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame
     return near_duplicate_classes(input_table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 
-def _with_texts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``a, b, text_a, text_b`` for pairs of ids."""
+def _texts_of(rows: DataFrame, nodes: DataFrame, weights) -> DataFrame:
+    """``node, text, sums`` for ``nodes (node, id)``, from the rows with their ids; a node is the content of a text.
 
-    def texts_of(side: str) -> DataFrame:
-        wanted = pairs.select(F.col(side).alias("id")).distinct()
-        return rows.join(bounded_broadcast(wanted), "id", "left_semi").toDF(side, f"text_{side}")
+    ``sums`` has the weight of the text's shingles in each of ``GROUPS`` groups.
+    """
+    names = ["id", "text", "node", "sums"]
 
-    both = pairs.join(texts_of("b"), "b").join(texts_of("a"), "a")
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, begins, ids, counts, contents in shingle_counts(batch.column(1), SHINGLE_WORDS):
+                n = len(contents)
+                text = np.repeat(np.arange(n), np.diff(begins))
+                group = (ids >> np.uint64(20)).astype(np.int64) % GROUPS
+                w = counts * weights.value[(ids & np.uint64(SLOTS - 1)).astype(np.int64)]
+                sums = np.bincount(text * GROUPS + group, w, n * GROUPS).astype(np.float32)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(sums), GROUPS).cast(pa.list_(pa.float32()))
+                own = batch.slice(first, n).columns
+                yield pa.RecordBatch.from_arrays([*own, pa.array(contents.view(np.int64)), lists], names=names)
+
+    wanted = rows.join(bounded_broadcast(nodes.select("id").distinct()), "id", "left_semi")
+    found = map_texts(wanted, describe, "id long, text string, node long, sums array<float>")
+    return stored(found.join(nodes, ["node", "id"], "left_semi").drop("id").dropDuplicates(["node"]), "compared-texts")
+
+
+def _with_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``a, b, text_a, text_b`` for pairs of nodes."""
+    texts = texts.select("node", "text")
+    both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
     return both.select("a", "b", "text_a", "text_b")

@@ -25,6 +25,8 @@ from contrail.sources.storage import input_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
+# New parts whose lattices are in memory at once.
+LATTICE_BYTES = 1 << 16
 # Segmented parts that a Python worker remembers before it starts anew.
 REMEMBERED = 500_000
 # Large enough that new parts come in numbers, small enough for several workers on a machine.
@@ -204,18 +206,21 @@ class Memory:
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             new = self.hashes[at] != hashes
         if new.any():
-            lattice = Lattice.of(self.pieces, data, starts[new], sizes[new])
-            order = np.argsort(np.concatenate([self.hashes, hashes[new]]))
-            more = {
-                "hashes": hashes[new],
-                "begins": lattice.path_begins[:-1] + len(self.tokens),
-                "lengths": np.diff(lattice.path_begins),
-                "scores": lattice.best[lattice.last],
-                "loss": lattice.loss,
-            }
+            fresh = np.flatnonzero(new)
+            slice_of = np.cumsum(sizes[fresh]) // LATTICE_BYTES
+            lengths, scores, loss, tokens = [], [], [], [self.tokens]
+            for some in np.split(fresh, np.flatnonzero(np.diff(slice_of)) + 1):
+                lattice = Lattice.of(self.pieces, data, starts[some], sizes[some])
+                lengths.append(np.diff(lattice.path_begins))
+                scores.append(lattice.best[lattice.last])
+                loss.append(lattice.loss)
+                tokens.append(lattice.path_ids.astype(np.int32))
+            more = {"hashes": hashes[fresh], "lengths": np.concatenate(lengths), "scores": np.concatenate(scores), "loss": np.concatenate(loss)}
+            more["begins"] = len(self.tokens) + np.cumsum(more["lengths"]) - more["lengths"]
+            order = np.argsort(np.concatenate([self.hashes, more["hashes"]]))
             for name, values in more.items():
                 setattr(self, name, np.concatenate([getattr(self, name), values])[order])
-            self.tokens = np.concatenate([self.tokens, lattice.path_ids.astype(np.int32)])
+            self.tokens = np.concatenate(tokens)
         return np.searchsorted(self.hashes, hashes)
 
 
