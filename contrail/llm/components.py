@@ -18,11 +18,13 @@ def component_labels(links: DataFrame) -> DataFrame:
         smallest = edges.groupBy("a").agg(F.min("b").alias("low"))
         hung = edges.join(smallest, "a")
         down = hung.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = smallest.select("a", F.col("low").alias("b"))
-        after = down.union(stars).distinct()
+        after = down.union(smallest.select("a", F.col("low").alias("b")))
         jump = after.join(smallest.select(F.col("a").alias("b"), F.col("low").alias("next")), "b", "left")
         after = jump.select("a", F.coalesce("next", "b").alias("b")).distinct().checkpoint()
-        if after.join(after.select(F.col("a").alias("b")).distinct(), "b", "left_semi").isEmpty() and after.groupBy("a").count().where("count > 1").isEmpty():
+        # Done when every node has one link, to a node that has none itself.
+        ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out")), F.struct(F.col("b").alias("node"), F.lit(0).alias("out")))
+        ends = after.select(F.inline(ends)).groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+        if ends.where("out > 1 OR (out = 1 AND least = 0)").isEmpty():
             roots = after.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
             return after.select(F.col("a").alias("node"), F.col("b").alias("label")).union(roots)
         edges = after

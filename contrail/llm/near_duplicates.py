@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 12
 ROWS = 4
-# Each round compares a text with up to this many times more others than the one before.
+# The first round compares a text with up to this many others, each further one with as many times more.
 GROWTH = 64
 # Members of larger buckets are compared in blocks of about BLOCK_TEXTS, those of smaller ones by a join.
 JOINED_TEXTS = 16
@@ -219,10 +219,10 @@ def _possible_in_blocks(members: DataFrame, sums: DataFrame, similarity: float)
     return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def _links(texts: DataFrame, members: DataFrame, weights, similarity: float) -> DataFrame:
-    """Links ``a, b`` that connect all similar texts that share a bucket of ``members (bucket, buckets, size, node, weight)``.
+def _links(texts: DataFrame, members: DataFrame, weights, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` that connect all similar texts that share a bucket, and the ``node, label`` of each linked text.
 
-    ``texts`` has the ``text`` and the ``sums`` of each of these nodes.
+    ``members`` has ``bucket, buckets, size, node, weight``; ``texts`` has the ``text`` and the ``sums`` of each of these nodes.
     """
     sums = texts.select("node", "sums")
 
@@ -248,7 +248,7 @@ def _links(texts: DataFrame, members: DataFrame, weights, similarity: float) ->
     pairs = pairs.where("node < b AND label != label_b").select(F.col("node").alias("a"), "b").distinct()
     large = _possible_in_blocks(members.where(F.col("size") > JOINED_TEXTS), sums, similarity)
     open_pairs = _possible(pairs, sums, similarity).union(large).distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
-    width = 1
+    width = GROWTH
     while not open_pairs.isEmpty():
         degree = open_pairs.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("degree"))
         ends = open_pairs.union(open_pairs.select("b", "a")).join(degree, "a")
@@ -260,7 +260,7 @@ def _links(texts: DataFrame, members: DataFrame, weights, similarity: float) ->
         open_pairs = open_pairs.join(tested, ["a", "b"], "left_anti")
         open_pairs = labelled(labelled(open_pairs, "a", "label_a"), "b", "label_b").where("label_a != label_b").select("a", "b").checkpoint()
         width *= GROWTH
-    return links
+    return links, labels
 
 
 def near_duplicate_classes(
@@ -290,10 +290,10 @@ def near_duplicate_classes(
     members = members.join(shared, "bucket").checkpoint()
     centrality = members.groupBy("node").agg(F.sum("size").alias("weight")).checkpoint()
     met = distinct.join(centrality, "node", "left_semi").select("node", "id").checkpoint()
-    links = _links(_texts_of(rows, met, weights), members.join(centrality, "node").checkpoint(), weights, similarity)
+    links, labels = _links(_texts_of(rows, met, weights), members.join(centrality, "node").checkpoint(), weights, similarity)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    linked = component_labels(links).join(degree, "node").join(met, "node").checkpoint()
+    linked = labels.join(degree, "node").join(met, "node").checkpoint()
     heads = linked.groupBy("label").agg(F.min("id").alias("class_id"))
     classes = (
         distinct.select("node", "id")
