@@ -13,6 +13,8 @@ from contrail.operators.flights import LATEST_DELIVERY_ROWS_SQL
 from contrail.operators.joins import bounded_broadcast
 
 DAY_SECONDS = 86_400
+# Positions along a flight are taken at full multiples of this time.
+MARK_SECONDS = 600
 # A missing airport is filled in if a known one is at most this far away.
 FILL_RADIUS_KM = 50.0
 # Columns of cells around the globe.
@@ -62,6 +64,47 @@ def airborne_peak_daily(raw: DataFrame) -> DataFrame:
     )
 
 
+def traffic_density_grid(raw: DataFrame) -> DataFrame:
+    """Positions per UTC month and one-degree cell, one for every full ten minutes of each flight.
+
+    A flight moves at constant speed along the shortest path between its two
+    reported positions.  Rows with equal aircraft, times and coordinates count
+    once; exactly opposite ends have no shortest path and are left out.
+    """
+    ends = {name: F.col(name).try_cast("double").alias(name) for name in ("latitude_1", "longitude_1", "latitude_2", "longitude_2")}
+    begin, end = utc_epoch_seconds("firstseen").alias("begin"), utc_epoch_seconds("lastseen").alias("end")
+    valid = F.col("end") > F.col("begin")
+    for name in ends:
+        valid = valid & F.col(name).between(*((-90, 90) if name.startswith("latitude") else (-180, 180)))
+    opposite = (F.col("latitude_1") == -F.col("latitude_2")) & (
+        (F.abs(F.col("longitude_1") - F.col("longitude_2")) == 180) | (F.abs("latitude_1") == 90)
+    )
+    flights = raw.select("icao24", begin, end, *ends.values()).where(valid & ~opposite).distinct()
+
+    first, last = F.ceil(F.col("begin") / MARK_SECONDS), F.ceil(F.col("end") / MARK_SECONDS) - 1
+    marks = F.when(first <= last, F.sequence(first, last))
+    angle = haversine_km(*(F.col(name) for name in ends), 1.0)
+    flown = flights.select("*", angle.alias("angle"), F.explode(marks).alias("mark"))
+    share = (F.col("mark") * MARK_SECONDS - F.col("begin")) / (F.col("end") - F.col("begin"))
+    before = F.when(F.col("angle") > 0, F.sin((1 - share) * F.col("angle")) / F.sin("angle")).otherwise(F.lit(1.0))
+    after = F.when(F.col("angle") > 0, F.sin(share * F.col("angle")) / F.sin("angle")).otherwise(F.lit(0.0))
+    placed = flown.select("mark", before.alias("p"), after.alias("q"), *(F.radians(name).alias(name) for name in ends))
+    placed = placed.select(
+        "mark",
+        F.expr("p * cos(latitude_1) * cos(longitude_1) + q * cos(latitude_2) * cos(longitude_2)").alias("x"),
+        F.expr("p * cos(latitude_1) * sin(longitude_1) + q * cos(latitude_2) * sin(longitude_2)").alias("y"),
+        F.expr("p * sin(latitude_1) + q * sin(latitude_2)").alias("z"),
+    )
+    # Rounded, so that a position on a cell's edge doesn't fall on either side by chance.
+    latitude = F.floor(F.round(F.degrees(F.atan2("z", F.sqrt(F.expr("x * x + y * y")))), 9))
+    longitude = F.floor(F.round(F.degrees(F.atan2("y", "x")), 9))
+    return placed.groupBy(
+        F.trunc(utc_date_of(F.col("mark") * MARK_SECONDS), "month").alias("month"),
+        F.least(latitude, F.lit(89)).cast("int").alias("cell_latitude"),
+        F.when(longitude == 180, -180).otherwise(longitude).cast("int").alias("cell_longitude"),
+    ).agg(F.count(F.lit(1)).alias("positions"))
+
+
 def _band(latitude: Column, radius_km: float) -> Column:
     """Cells are as high as the radius, so that a circle touches at most three bands."""
     return F.floor(F.radians(latitude) * EARTH_RADIUS_KM / radius_km)
@@ -153,3 +196,23 @@ SELECT icao24, firstseen, file_name, coalesce(origin, o.airport) AS origin, coal
   o.km AS origin_km, d.km AS destination_km
 FROM f LEFT JOIN b o ON o.r = f.r AND o.side = 1 LEFT JOIN b d ON d.r = f.r AND d.side = 2
 """
+TRAFFIC_DENSITY_GRID_SQL = f"""
+WITH f AS (SELECT DISTINCT icao24, CAST(epoch(TRY_STRPTIME(firstseen, '%Y-%m-%d %H:%M:%S%z')) AS BIGINT) AS s,
+             CAST(epoch(TRY_STRPTIME(lastseen, '%Y-%m-%d %H:%M:%S%z')) AS BIGINT) AS e,
+             TRY_CAST(latitude_1 AS DOUBLE) AS a1, TRY_CAST(longitude_1 AS DOUBLE) AS o1,
+             TRY_CAST(latitude_2 AS DOUBLE) AS a2, TRY_CAST(longitude_2 AS DOUBLE) AS o2 FROM ({LATEST_DELIVERY_ROWS_SQL}) latest),
+v AS (SELECT *, cos(radians(a1)) * cos(radians(o1)) AS x1, cos(radians(a1)) * sin(radians(o1)) AS y1, sin(radians(a1)) AS z1,
+        cos(radians(a2)) * cos(radians(o2)) AS x2, cos(radians(a2)) * sin(radians(o2)) AS y2, sin(radians(a2)) AS z2
+      FROM f WHERE e > s AND abs(a1) <= 90 AND abs(a2) <= 90 AND abs(o1) <= 180 AND abs(o2) <= 180
+        AND NOT (a1 = -a2 AND (abs(o1 - o2) = 180 OR abs(a1) = 90))),
+-- The angle between the two ends from their cross and dot products.
+w AS (SELECT *, atan2(sqrt(pow(y1 * z2 - z1 * y2, 2) + pow(z1 * x2 - x1 * z2, 2) + pow(x1 * y2 - y1 * x2, 2)), x1 * x2 + y1 * y2 + z1 * z2) AS d,
+        unnest(range(s + (600 - s % 600) % 600, e, 600)) AS t FROM v),
+p AS (SELECT t, CASE WHEN a1 = a2 AND o1 = o2 THEN 1 ELSE sin((e - t) / (e - s) * d) / sin(d) END AS p,
+        CASE WHEN a1 = a2 AND o1 = o2 THEN 0 ELSE sin((t - s) / (e - s) * d) / sin(d) END AS q, x1, y1, z1, x2, y2, z2 FROM w),
+c AS (SELECT t, round(degrees(atan2(p * z1 + q * z2, sqrt(pow(p * x1 + q * x2, 2) + pow(p * y1 + q * y2, 2)))), 9) AS la,
+        round(degrees(atan2(p * y1 + q * y2, p * x1 + q * x2)), 9) AS lo FROM p)
+SELECT CAST(date_trunc('month', make_timestamp(t * 1000000)) AS DATE) AS month, CAST(least(floor(la), 89) AS INTEGER) AS cell_latitude,
+  CAST(CASE WHEN lo = 180 THEN -180 ELSE floor(lo) END AS INTEGER) AS cell_longitude, count(*) AS positions
+FROM c GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ from contrail.operators import (
     manifests,
     names,
     quality,
+    tracks,
     traffic,
 )
 from contrail.operators.flights import current_flights, latest_delivery_rows
@@ -363,11 +364,19 @@ def airborne_peak_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return airspace.airborne_peak_daily(_latest_raw(spark, source_dir))
 
 
+def traffic_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return airspace.traffic_density_grid(_latest_raw(spark, source_dir))
+
+
 def missing_airports_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rows that lack an airport, filled from the estimated airport positions."""
     return airspace.missing_airports_fill(_latest_raw(spark, source_dir), airport_positions(spark, source_dir))
 
 
+def broken_flights_joined(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracks.broken_flights_joined(_latest_raw(spark, source_dir))
+
+
 def airline_slump_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return airlines.airline_slump_recovery(_undistanced(spark, source_dir))
 

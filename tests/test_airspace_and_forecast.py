@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import airlines, airspace, fleets, flights, history, manifests, names
+from contrail.operators import airlines, airspace, fleets, flights, history, manifests, names, tracks
 from contrail.operators.forecast import daily_departures_forecast
 from contrail.plans import reports, steps
 from contrail.sources import storage
@@ -178,3 +178,18 @@ def test_stored_fleet_summaries_answer_given_periods(spark, data_dir):
     found = reports.fleet_size_any_period(spark, f"{data_dir}/sf0.001", periods)
     current = flights.current_flights(storage.flightlist(spark, f"{data_dir}/sf0.001")).where(F.col("day").between("2024-02-27", "2024-03-02"))
     assert found.agg(F.sum("flights")).head()[0] == current.where("callsign_airline != ''").count()
+
+
+def test_tracks_are_joined_across_midnight_and_in_turn(spark):
+    # Made-up tracks of one aircraft: three that make one flight, a gap of over 12 hours, and another callsign.
+    rows = [("A1", "AAAA", None, "05 20:00:00", "05 22:00:00"), ("A1", None, None, "06 01:00:00", "06 02:00:00"),
+            ("A1", None, "BBBB", "06 14:00:00", "06 15:00:00"), ("A1", None, None, "07 20:00:00", "07 21:00:00"),
+            ("A1", None, None, "08 09:00:01", "08 10:00:00"), ("B2", None, "CCCC", "08 11:00:00", "08 12:00:00")]
+    rows = [("x", c, o, d, f"2024-03-{s}+00:00", f"2024-03-{e}+00:00", "0", "0", "0", "45") for c, o, d, s, e in rows]
+    names_ = "icao24, callsign, origin, destination, firstseen, lastseen, latitude_1, longitude_1, latitude_2, longitude_2"
+    raw = spark.createDataFrame(rows * 2, ", ".join(f"{c} string" for c in names_.split(", ")))
+    found = tracks.broken_flights_joined(raw).select("callsign", "origin", "destination", "tracks", "flight_category").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [("A1", "AAAA", "BBBB", 3, "long-haul"), ("A1", None, None, 1, "long-haul"), ("A1", None, None, 1, "long-haul"), ("B2", None, "CCCC", 1, "long-haul")],
+        key=repr,
+    )

@@ -16,6 +16,7 @@ from contrail.operators import (
     manifests,
     names,
     quality,
+    tracks,
     traffic,
 )
 from contrail.operators.flights import CURRENT_FLIGHTS_SQL, FACT_ROWS_SQL
@@ -72,6 +73,8 @@ CASES = [
     ("airborne_peak_daily", reports.airborne_peak_daily, airspace.AIRBORNE_PEAK_DAILY_SQL),
     ("missing_airports_fill", reports.missing_airports_fill, airspace.MISSING_AIRPORTS_FILL_SQL),
     ("airline_slump_recovery", reports.airline_slump_recovery, airlines.AIRLINE_SLUMP_RECOVERY_SQL),
+    ("broken_flights_joined", reports.broken_flights_joined, tracks.BROKEN_FLIGHTS_JOINED_SQL),
+    ("traffic_density_grid", reports.traffic_density_grid, airspace.TRAFFIC_DENSITY_GRID_SQL),
     ("exact_duplicate_rows", reports.exact_duplicate_rows, quality.EXACT_DUPLICATE_ROWS_SQL),
     ("redelivery_diff", reports.redelivery_diff, quality.REDELIVERY_DIFF_SQL),
     ("late_rows_report", reports.late_rows_report, quality.LATE_ROWS_REPORT_SQL),
