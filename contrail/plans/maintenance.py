@@ -9,14 +9,16 @@ back to the files being overwritten.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from contrail.functions.columns import LONG_HAUL, utc_date_of
 from contrail.operators import manifests, quality
-from contrail.operators.flights import derive_fact
+from contrail.operators.flights import derive_fact, fact_rows_sql
 from contrail.operators.joins import bounded_broadcast
 from contrail.plans.loads import FACT_TABLE, read_fact_table, table_path
 from contrail.sources import storage
@@ -24,6 +26,8 @@ from contrail.sources import storage
 QUARANTINE_TABLE = "airtraffic_quarantine"
 PROFILE_TABLE = "raw_file_profile"
 URL_LIST = "dataset_urls"
+FIGURES_TABLE = "monthly_figures"
+FIGURES_SCHEMA = "refreshed date, month date, flights long, long_haul_flights long"
 DELIVERY_LEDGER = "_deliveries"
 LEDGER_SCHEMA = StructType(
     [StructField("file_name", StringType(), True), StructField("ingested_at", TimestampType(), True)]
@@ -68,14 +72,14 @@ def _clear_months(spark: SparkSession, fact_path: str, months: set) -> None:
     storage.clear_partitions(spark, fact_path, "month", stale)
 
 
-def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: str) -> None:
+def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: str) -> set:
     """Merge landed deliveries so each file keeps only its newest delivery.
 
     A delivery replaces the file's rows when its ``ingested_at`` is newer than
     any delivery of the file merged before (kept in a small ledger next to
     the table); older or already merged deliveries change nothing.  Merging
     deliveries one at a time in any order ends in the same table as merging
-    them all at once.
+    them all at once.  Returns the months whose partitions were rewritten.
     """
     ledger_path = fact_path.rstrip("/") + DELIVERY_LEDGER
     if _table_exists(spark, ledger_path):
@@ -100,11 +104,43 @@ def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: s
         kept = kept.join(winners_b.select("file_name"), "file_name", "left_anti")
         rebuilt = kept.unionByName(new_rows).checkpoint()
         storage.overwrite_partitions(rebuilt, fact_path, "month")
-        _clear_months(spark, fact_path, _months(touched) - _months(rebuilt))
+        months = _months(touched)
+        _clear_months(spark, fact_path, months - _months(rebuilt))
     else:
         storage.sink_append_partitioned(new_rows, fact_path, "month")
+        months = _months(new_rows)
     new_ledger = ledger.unionByName(winners).groupBy("file_name").agg(F.max("ingested_at").alias("ingested_at"))
     storage.sink_overwrite(new_ledger.checkpoint(), ledger_path)
+    return months
+
+
+def refresh_month_end(spark: SparkSession, landed: DataFrame, closes: date, fact_path: str, figures_path: str) -> None:
+    """Merge the deliveries that landed in one UTC month and append the figures of the flight months this changed.
+
+    Only rows that landed in the month are read, and only the changed months are
+    counted again.  A month that lost all its flights gets zeros.
+    """
+    ends = date(closes.year + closes.month // 12, closes.month % 12 + 1, 1)
+    since, until = (F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * 86_400)) for day in (closes, ends))
+    months = merge_latest_deliveries(spark, landed.where((F.col("ingested_at") >= since) & (F.col("ingested_at") < until)), fact_path)
+    changed = [(month,) for month in months if month is not None]
+    if changed:
+        fact = read_fact_table(spark, fact_path).where(F.col("month").isin([month for (month,) in changed]))
+        counts = fact.groupBy("month").agg(
+            F.count(F.lit(1)).alias("flights"), F.count_if(F.col("flight_category") == LONG_HAUL).alias("long_haul_flights")
+        )
+        figures = spark.createDataFrame(changed, "month date").join(counts, "month", "left").na.fill(0)
+        figures.select(F.lit(closes).alias("refreshed"), "*").coalesce(1).write.mode("append").parquet(figures_path)
+
+
+def figure_revisions(figures: DataFrame) -> DataFrame:
+    """One row for each refresh and month whose figures differ from those published before; at first all are 0."""
+    order = Window.partitionBy("month").orderBy("refreshed")
+    names = ("flights", "long_haul_flights")
+    before = figures.withColumns({f"previous_{c}": F.lag(c, 1, 0).over(order) for c in names})
+    return before.where(" OR ".join(f"{c} != previous_{c}" for c in names)).select(
+        "refreshed", "month", *(column for c in names for column in (c, f"previous_{c}"))
+    )
 
 
 def quarantine_load(raw: DataFrame, fact_path: str, quarantine_path: str) -> None:
@@ -133,6 +169,19 @@ def flights_latest_delivery_merge(spark: SparkSession, source_dir: str, warehous
     return read_fact_table(spark, path)
 
 
+def monthly_refresh_revisions(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh the fact table at the end of every month in which rows landed; return how each refresh revised the monthly figures."""
+    warehouse = warehouse or storage.fresh_location(spark, "warehouse")
+    landed = storage.flightlist(spark, source_dir)
+    closing = F.trunc(utc_date_of(F.unix_seconds("ingested_at")), "month")
+    refreshes = landed.where("ingested_at IS NOT NULL").select(closing.alias("month"))
+    fact_path, figures_path = table_path(warehouse, FACT_TABLE), table_path(warehouse, FIGURES_TABLE)
+    spark.createDataFrame([], FIGURES_SCHEMA).write.mode("append").parquet(figures_path)
+    for closes in sorted(_months(refreshes)):
+        refresh_month_end(spark, landed, closes, fact_path, figures_path)
+    return figure_revisions(spark.read.schema(FIGURES_SCHEMA).parquet(figures_path))
+
+
 def flight_rows_quarantine(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Validate the landed rows; return the quarantined ones with their reason."""
     warehouse = warehouse or storage.fresh_location(spark, "warehouse")
@@ -157,3 +206,33 @@ def manifest_file_urls(spark: SparkSession, source_dir: str, warehouse: str | No
     schema = StructType([StructField("page_id", LongType(), True), StructField("url", StringType(), True)])
     return spark.read.schema(schema).json(path)
 
+
+# Reference SQL (DuckDB dialect): the figures of every refresh, counted anew from all rows landed by then.
+MONTHLY_REFRESH_REVISIONS_SQL = f"""
+WITH refreshes AS (SELECT DISTINCT CAST(date_trunc('month', ingested_at) AS DATE) AS refreshed FROM flightlist),
+newest AS (
+  SELECT refreshed, file_name, max(ingested_at) AS ingested_at
+  FROM refreshes JOIN (SELECT DISTINCT file_name, ingested_at FROM flightlist) d
+    ON CAST(date_trunc('month', ingested_at) AS DATE) <= refreshed
+  GROUP BY ALL
+),
+counts AS (
+  SELECT file_name, ingested_at, month, count(*) AS flights, count(*) FILTER (flight_category = 'long-haul') AS long_haul
+  FROM ({fact_rows_sql()}) f WHERE month IS NOT NULL GROUP BY ALL
+),
+figures AS (
+  SELECT refreshed, month, sum(flights) AS flights, sum(long_haul) AS long_haul
+  FROM newest JOIN counts USING (file_name, ingested_at) GROUP BY ALL
+),
+every AS (
+  SELECT refreshed, month, coalesce(flights, 0) AS flights, coalesce(long_haul, 0) AS long_haul
+  FROM (SELECT * FROM refreshes, (SELECT DISTINCT month FROM counts) m) g LEFT JOIN figures USING (refreshed, month)
+),
+compared AS (
+  SELECT *, lag(flights, 1, 0) OVER w AS previous_flights, lag(long_haul, 1, 0) OVER w AS previous_long_haul
+  FROM every WINDOW w AS (PARTITION BY month ORDER BY refreshed)
+)
+SELECT refreshed, month, CAST(flights AS BIGINT) AS flights, CAST(previous_flights AS BIGINT) AS previous_flights,
+  CAST(long_haul AS BIGINT) AS long_haul_flights, CAST(previous_long_haul AS BIGINT) AS previous_long_haul_flights
+FROM compared WHERE flights != previous_flights OR long_haul != previous_long_haul
+"""

@@ -7,6 +7,8 @@ reports that need raw columns next to the fact columns carry them along.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from contrail.operators import (
     fleets,
     forecast,
     history,
+    journeys,
     manifests,
     names,
     quality,
@@ -315,6 +318,13 @@ def airport_hop_distance(spark: SparkSession, source_dir: str, source: str | Non
     return network.hop_distance(edges, source)
 
 
+def earliest_arrival_by_airport(
+    spark: SparkSession, source_dir: str, source: str | None = None, start: datetime | None = None
+) -> DataFrame:
+    """When travellers from one airport could first reach every other by flights of the current deliveries."""
+    return journeys.earliest_arrivals(_latest_raw(spark, source_dir), source, start)
+
+
 # Learned estimates -------------------------------------------------------------
 
 def typecode_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
