@@ -88,5 +88,6 @@ def page_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict on every page's URL; pages whose document is labelled bad or toxic train the model."""
     pages, labels = input_table(spark, source_dir, "pages"), input_table(spark, source_dir, "labels")
     bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
-    labelled = pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", bad.alias("label"))
+    labels = labels.select(F.col("doc_id").alias("page_id"), bad.alias("label"))
+    labelled = pages.select("page_id", "url").join(labels, "page_id").select("url", "label")
     return judged(pages, labelled)

@@ -45,8 +45,9 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
 
     Of equal payloads of at least ``REVISIT_BYTES`` bytes, the one with the smallest
     page_id is stored; the others refer to it.  A null html is an empty payload.
-    Control characters in a URL are written as spaces.
+    Control characters in a URL are written as spaces.  Other columns are left out.
     """
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce("html", F.lit(""))
     size = F.octet_length(payload)
     keys = pages.select("page_id", F.sha2(payload, 256).alias("digest"), size.alias("size"))
