@@ -2,7 +2,9 @@
 
 A track continues the one before it of the same aircraft.  Tracks are ordered
 within an aircraft's days, and the days are linked through one row each, so a
-transponder code that holds a large share of the rows is never one group.
+transponder code that holds a large share of the rows is never one group.  The
+rows are dealt by aircraft and day before anything else, which serves all steps
+within a day.
 """
 
 from __future__ import annotations
@@ -30,16 +32,18 @@ def broken_flights_joined(raw: DataFrame, max_gap_hours: float = MAX_GAP_HOURS)
     begin, end = utc_epoch_seconds("firstseen"), utc_epoch_seconds("lastseen")
     track = F.struct(*TRACK_COLUMNS)
     tracks = (
-        raw.select("icao24", *TRACK_COLUMNS)
-        .where(begin.isNotNull() & end.isNotNull())
+        raw.where(begin.isNotNull() & end.isNotNull())
+        .select("icao24", utc_date_of(begin).alias("day"), *TRACK_COLUMNS)
+        .repartition("icao24", "day")
         .distinct()
-        .select("icao24", utc_date_of(begin).alias("day"), track.alias("track"), begin.alias("begin"))
+        .select("icao24", "day", track.alias("track"), begin.alias("begin"))
     )
     day = Window.partitionBy("icao24", "day").orderBy("track")
     days = Window.partitionBy("icao24").orderBy("day")
-    last = tracks.groupBy("icao24", "day").agg(F.max("track").alias("last"))
+    end_of = F.struct("track.lastseen", "track.callsign", "track.destination")
+    last = tracks.groupBy("icao24", "day").agg(F.max("track").alias("track")).select("icao24", "day", end_of.alias("last"))
     last = last.select("icao24", "day", F.lag("last").over(days).alias("day_before"))
-    linked = tracks.withColumn("same_day", F.lag("track").over(day)).join(last, ["icao24", "day"])
+    linked = tracks.withColumn("same_day", F.lag(end_of).over(day)).join(last, ["icao24", "day"])
     linked = linked.withColumn("previous", F.coalesce("same_day", "day_before"))
     gap = F.col("begin") - utc_epoch_seconds(F.col("previous.lastseen"))
     continues = (
@@ -56,8 +60,10 @@ def broken_flights_joined(raw: DataFrame, max_gap_hours: float = MAX_GAP_HOURS)
     earlier = earlier.select("icao24", "day", F.coalesce(F.sum("begun").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
     so_far = F.sum("begun").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     numbered = linked.withColumn("so_far", so_far).join(earlier, ["icao24", "day"])
+    # Of a flight's tracks only the first has begun one.
+    start = F.struct("track.callsign", "track.firstseen", "track.origin", "track.latitude_1", "track.longitude_1")
     whole = numbered.groupBy("icao24", (F.col("so_far") + F.col("earlier")).alias("flight")).agg(
-        F.count(F.lit(1)).alias("tracks"), F.min("track").alias("first"), F.max("track").alias("last")
+        F.count(F.lit(1)).alias("tracks"), F.max(F.when(F.col("begun") == 1, start)).alias("first"), F.max("track").alias("last")
     )
     distance = great_circle_km("first.latitude_1", "first.longitude_1", "last.latitude_2", "last.longitude_2")
     return whole.select(

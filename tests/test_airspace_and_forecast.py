@@ -193,3 +193,10 @@ def test_tracks_are_joined_across_midnight_and_in_turn(spark):
         [("A1", "AAAA", "BBBB", 3, "long-haul"), ("A1", None, None, 1, "long-haul"), ("A1", None, None, 1, "long-haul"), ("B2", None, "CCCC", 1, "long-haul")],
         key=repr,
     )
+
+
+def test_tracks_are_dealt_by_aircraft_and_day_only(spark, data_dir):
+    joined = tracks.broken_flights_joined(storage.flightlist(spark, f"{data_dir}/sf0.001"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and not [line for line in dealt if "longitude_2" in line]
