@@ -36,6 +36,8 @@ LANDED_SCHEMA = StructType(
 )
 # Columns that make two landed rows copies of each other.
 COPY_KEY = FLIGHT_SOURCE_COLUMNS + ("file_name",)
+# Tasks that may share the rows of one shard file when copies are looked for.
+_PARTS_PER_FILE = 8
 _STORED_SCHEMA = StructType(
     LANDED_SCHEMA.fields + [StructField("batch_id", LongType(), True), StructField("file_group", LongType(), True)]
 )
@@ -158,23 +160,37 @@ def hourly_departures(spark: SparkSession, changelog_path: str) -> DataFrame:
     return log.groupBy("origin", "window_start").agg(latest.alias("departures"))
 
 
+def first_copies(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Each distinct row of ``batch`` that ``stored`` lacks, with its earliest delivery time and ``file_group``.
+
+    Copies meet by shard file and aircraft, so the wide rows are shuffled once
+    and come out close to their files, ready to be written by ``file_group``.
+    """
+    rows = batch.withColumn("stored", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*batch.columns, F.lit(True).alias("stored")))
+    part = F.pmod(F.xxhash64("icao24", "firstseen"), F.lit(_PARTS_PER_FILE))
+    copies = (
+        rows.withColumn("part", part)
+        .repartition("file_name", "part")
+        .groupBy(*COPY_KEY, "part")
+        .agg(F.min("ingested_at").alias("ingested_at"), F.max("stored").alias("stored"))
+    )
+    return copies.where(~F.col("stored")).select(*batch.columns, F.xxhash64("file_name").alias("file_group"))
+
+
 def _append_first_copies(path: str):
     """Write a micro-batch's new rows to its own partition, which a replay replaces."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        group = F.xxhash64("file_name")
-        rows = batch.withColumn("stored", F.lit(False))
+        stored = None
         if batch_id > 0:
             # One number per shard file of the micro-batch, to read no other partitions.
-            groups = [r[0] for r in batch.select(group).distinct().collect()]
+            groups = [r[0] for r in batch.select(F.xxhash64("file_name")).distinct().collect()]
             table = batch.sparkSession.read.schema(_STORED_SCHEMA).parquet(path)
             stored = table.where((F.col("batch_id") < batch_id) & F.col("file_group").isin(groups))
-            rows = rows.unionByName(stored.select(*batch.columns, F.lit(True).alias("stored")))
-        copies = rows.groupBy(*COPY_KEY).agg(F.min("ingested_at").alias("ingested_at"), F.max("stored").alias("stored"))
-        new = copies.where(~F.col("stored")).select(*batch.columns, group.alias("file_group"))
-        new.hint("rebalance", "file_group").write.mode("overwrite").partitionBy("file_group").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
+        new = first_copies(batch, stored)
+        new.write.mode("overwrite").partitionBy("file_group").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 

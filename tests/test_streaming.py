@@ -112,3 +112,14 @@ def test_stream_jobs_match_batch(spark):
         out = streams.distinct_rows(spark, table)
         _same(out, everything.groupBy(*key).agg(F.min("ingested_at").alias("ingested_at")))
         assert out.count() == 5
+
+
+def test_dedup_shuffles_the_rows_once(spark, capsys):
+    row = {c: "x" for c in streams.COPY_KEY}
+    rows = [{**row, "ingested_at": dt.datetime(2024, 1, day)} for day in (2, 1)] + [{**row, "typecode": None}]
+    batch = spark.createDataFrame(rows, streams.LANDED_SCHEMA)
+    new = streams.first_copies(batch, batch.where("typecode IS NULL"))
+    capsys.readouterr()
+    new.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [(r.typecode, r.ingested_at) for r in new.collect()] == [("x", dt.datetime(2024, 1, 1))]
