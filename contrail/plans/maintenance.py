@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -22,6 +22,7 @@ from contrail.operators.flights import derive_fact, fact_rows_sql
 from contrail.operators.joins import bounded_broadcast
 from contrail.plans.loads import FACT_TABLE, read_fact_table, table_path
 from contrail.sources import storage
+from contrail.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 QUARANTINE_TABLE = "airtraffic_quarantine"
 PROFILE_TABLE = "raw_file_profile"
@@ -34,12 +35,12 @@ LEDGER_SCHEMA = StructType(
 )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def _stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where there is none yet."""
     try:
-        spark.read.parquet(path).schema
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return False
-    return True
+        return spark.createDataFrame([], schema)
 
 
 def reload_months(raw: DataFrame, fact_path: str, months: Iterable | None = None) -> None:
@@ -53,10 +54,7 @@ def reload_months(raw: DataFrame, fact_path: str, months: Iterable | None = None
     fact = derive_fact(raw)
     if months is not None:
         wanted = list(months)
-        cond = F.col("month").isin([m for m in wanted if m is not None])
-        if any(m is None for m in wanted):
-            cond = cond | F.col("month").isNull()
-        fact = fact.where(cond)
+        fact = fact.where(_in_months(wanted))
     storage.overwrite_partitions(fact, fact_path, "month")
     if months is not None:
         _clear_months(raw.sparkSession, fact_path, set(wanted) - _months(fact))
@@ -67,6 +65,12 @@ def _months(rows: DataFrame) -> set:
     return {row.month for row in rows.select("month").distinct().collect()}
 
 
+def _in_months(months: Iterable) -> Column:
+    """Whether a row's month is one of ``months``, which may include NULL; never NULL itself."""
+    named = [month for month in months if month is not None]
+    return F.when(F.col("month").isNull(), F.lit(None in months)).otherwise(F.col("month").isin(named))
+
+
 def _clear_months(spark: SparkSession, fact_path: str, months: set) -> None:
     stale = months & _months(read_fact_table(spark, fact_path))
     storage.clear_partitions(spark, fact_path, "month", stale)
@@ -79,13 +83,12 @@ def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: s
     any delivery of the file merged before (kept in a small ledger next to
     the table); older or already merged deliveries change nothing.  Merging
     deliveries one at a time in any order ends in the same table as merging
-    them all at once.  Returns the months whose partitions were rewritten.
+    them all at once.  Only months that hold rows of a replaced delivery are
+    rewritten; other months get the new rows appended.  Returns the months
+    whose rows changed.
     """
     ledger_path = fact_path.rstrip("/") + DELIVERY_LEDGER
-    if _table_exists(spark, ledger_path):
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    else:
-        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    ledger = _stored_or_empty(spark, ledger_path, LEDGER_SCHEMA)
     incoming = landed.groupBy("file_name").agg(F.max("ingested_at").alias("ingested_at"))
     known = ledger.groupBy("file_name").agg(F.max("ingested_at").alias("known_at"))
     winners = (
@@ -95,23 +98,23 @@ def merge_latest_deliveries(spark: SparkSession, landed: DataFrame, fact_path: s
         .checkpoint()
     )
     winners_b = bounded_broadcast(winners, stored=True)
-    new_rows = derive_fact(landed.join(winners_b, ["file_name", "ingested_at"], "left_semi"))
-    if _table_exists(spark, fact_path):
-        existing = read_fact_table(spark, fact_path)
-        replaced = existing.join(winners_b.select("file_name"), "file_name", "left_semi")
-        touched = replaced.select("month").union(new_rows.select("month")).distinct().checkpoint()
-        kept = existing.join(bounded_broadcast(touched), existing["month"].eqNullSafe(touched["month"]), "left_semi")
-        kept = kept.join(winners_b.select("file_name"), "file_name", "left_anti")
-        rebuilt = kept.unionByName(new_rows).checkpoint()
+    won = landed.join(winners_b, ["file_name", "ingested_at"], "left_semi")
+    new_rows = derive_fact(won)
+    new_months = _months(derive_fact(won, with_distance=False))
+    existing = _stored_or_empty(spark, fact_path, FACT_SCHEMA).select(*FACT_COLUMNS)
+    # The range of names lets the scan skip stored files that hold none of them.
+    low, high = winners.agg(F.min("file_name"), F.max("file_name")).first()
+    named = existing.where(F.col("file_name").between(F.lit(low), F.lit(high)))
+    replaced = _months(named.join(winners_b.select("file_name"), "file_name", "left_semi"))
+    if replaced:
+        kept = existing.where(_in_months(replaced)).join(winners_b.select("file_name"), "file_name", "left_anti")
+        rebuilt = storage.stored(kept.unionByName(new_rows.where(_in_months(replaced))), "rebuilt")
         storage.overwrite_partitions(rebuilt, fact_path, "month")
-        months = _months(touched)
-        _clear_months(spark, fact_path, months - _months(rebuilt))
-    else:
-        storage.sink_append_partitioned(new_rows, fact_path, "month")
-        months = _months(new_rows)
-    new_ledger = ledger.unionByName(winners).groupBy("file_name").agg(F.max("ingested_at").alias("ingested_at"))
-    storage.sink_overwrite(new_ledger.checkpoint(), ledger_path)
-    return months
+        storage.clear_partitions(spark, fact_path, "month", replaced - _months(rebuilt))
+    if new_months - replaced or not replaced:
+        storage.sink_append_partitioned(new_rows.where(~_in_months(replaced)), fact_path, "month")
+    winners.coalesce(1).write.mode("append").parquet(ledger_path)
+    return replaced | new_months
 
 
 def refresh_month_end(spark: SparkSession, landed: DataFrame, closes: date, fact_path: str, figures_path: str) -> None:

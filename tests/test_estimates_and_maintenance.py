@@ -158,6 +158,29 @@ def test_latest_delivery_merge_is_order_independent(spark, data_dir):
         _same(read_fact_table(spark, path), want)
 
 
+def test_merge_rewrites_only_months_with_replaced_rows(spark):
+    path = f"{storage.fresh_location(spark, 'merge')}/airtraffic"
+    columns = "callsign, typecode, origin, destination, latitude_1, longitude_1, latitude_2, longitude_2, day, file_name, ingested_at"
+
+    def merge(*rows):
+        landed = spark.createDataFrame(rows, "day string, file_name string, at string")
+        values = "'AAA1', 'A320', 'A', 'B', '0', '0', '1', '1', day, file_name, timestamp(at)"
+        landed = landed.selectExpr(*(f"{v} AS {c}" for v, c in zip(values.split(", "), columns.split(", "))))
+        return {str(month) for month in maintenance.merge_latest_deliveries(spark, landed, path)}
+
+    def files(month):
+        return {f for f in read_fact_table(spark, path).inputFiles() if f"month={month}" in f}
+
+    january, february, march = "2024-01-01", "2024-02-01", "2024-03-01"
+    assert merge((january, "a", january), (february, "b", january), (march, "b", january)) == {january, february, march}
+    before = {month: files(month) for month in (january, february)}
+    assert merge((january, "c", february), (february, "b", february), (february, "b", february)) == {january, february, march}
+    assert before[january] < files(january) and not before[february] & files(february)
+    assert merge((january, "b", january)) == set()
+    found = sorted((str(r.month), r.file_name) for r in read_fact_table(spark, path).collect())
+    assert found == [(january, "a"), (january, "c"), (february, "b"), (february, "b")]
+
+
 def test_quarantine_plus_accepted_equals_input(spark, data_dir):
     src = f"{data_dir}/odd"
     warehouse = storage.fresh_location(spark, "quarantine")
